@@ -10,9 +10,9 @@ WITH j AS (
                  + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin((radians(merch_long) - radians(long)) / 2), 2) AS a
         FROM j)
 )
-SELECT cc_num, trans_time, arg_max(trans_num, trans_num) AS trans_num,
-       arg_max(category, trans_num) AS category, arg_max(merchant, trans_num) AS merchant,
-       arg_max(amt, trans_num) AS amt, arg_max(merch_lat, trans_num) AS merch_lat,
-       arg_max(merch_long, trans_num) AS merch_long, arg_max(round(dist, 2), trans_num) AS distance,
-       arg_max(age, trans_num) AS age, arg_max(is_fraud, trans_num) AS is_fraud
+SELECT cc_num, trans_time, arg_max_null(trans_num, trans_num) AS trans_num,
+       arg_max_null(category, trans_num) AS category, arg_max_null(merchant, trans_num) AS merchant,
+       arg_max_null(amt, trans_num) AS amt, arg_max_null(merch_lat, trans_num) AS merch_lat,
+       arg_max_null(merch_long, trans_num) AS merch_long, arg_max_null(round(dist, 2), trans_num) AS distance,
+       arg_max_null(age, trans_num) AS age, arg_max_null(is_fraud, trans_num) AS is_fraud
 FROM d GROUP BY cc_num, trans_time

@@ -3,8 +3,8 @@ WITH c AS (
          json_extract_string(keys, '$.title.S') AS title, seq, event_name, new_image
   FROM (SELECT DISTINCT ON (event_id) * FROM title_changes) d
 ), l AS (
-  SELECT year, title, arg_max(seq, seq) AS seq, arg_max(event_name, seq) AS event_name,
-         arg_max(new_image, seq) AS new_image
+  SELECT year, title, arg_max_null(seq, seq) AS seq, arg_max_null(event_name, seq) AS event_name,
+         arg_max_null(new_image, seq) AS new_image
   FROM c GROUP BY year, title
 )
 SELECT year, title, TRY_CAST(json_extract_string(new_image, '$.rating.N') AS DOUBLE) AS rating,

@@ -11,7 +11,7 @@ WITH p AS (
   SELECT * FROM t WHERE msgtype = '1017' AND n_fields >= 25
 ), l AS (
   SELECT trd_date, coalesce(parts[6], '') AS symbol, coalesce(parts[5], '') AS vendortime,
-         arg_max(parts, (file, line_no)) AS parts
+         arg_max_null(parts, (file, line_no)) AS parts
   FROM a GROUP BY 1, 2, 3
 )
 SELECT trd_date, symbol, vendortime, '1017' AS msgtype, coalesce(parts[2], '') AS timeindex, coalesce(parts[16], '') AS selector, TRY_CAST(NULLIF(CASE WHEN coalesce(parts[16], '') = 'A' THEN coalesce(parts[10], '') WHEN coalesce(parts[16], '') = 'B' THEN CASE WHEN coalesce(parts[26], '') = '' THEN coalesce(parts[10], '') ELSE coalesce(parts[26], '') END WHEN coalesce(parts[16], '') = 'C' THEN CASE WHEN coalesce(parts[25], '') = '' THEN coalesce(parts[10], '') ELSE coalesce(parts[25], '') END END, '') AS DOUBLE) AS bid, TRY_CAST(NULLIF(CASE WHEN coalesce(parts[16], '') = 'A' THEN coalesce(parts[12], '') WHEN coalesce(parts[16], '') = 'B' THEN CASE WHEN coalesce(parts[38], '') = '' THEN coalesce(parts[12], '') ELSE coalesce(parts[38], '') END WHEN coalesce(parts[16], '') = 'C' THEN CASE WHEN coalesce(parts[31], '') = '' THEN coalesce(parts[12], '') ELSE coalesce(parts[31], '') END END, '') AS DOUBLE) AS offer, 'ETL_NBBO' AS created_by FROM l

@@ -11,7 +11,7 @@ WITH p AS (
   SELECT * FROM t WHERE msgtype = '1013' AND n_fields >= 6
 ), l AS (
   SELECT trd_date, coalesce(parts[6], '') AS symbol, coalesce(parts[5], '') AS vendortime,
-         arg_max(parts, (file, line_no)) AS parts
+         arg_max_null(parts, (file, line_no)) AS parts
   FROM a GROUP BY 1, 2, 3
 )
 SELECT trd_date, symbol, vendortime, '1013' AS msgtype, coalesce(parts[7], '') AS reasoncode, coalesce(parts[8], '') AS statuscode, coalesce(parts[9], '') AS updatetime, coalesce(parts[10], '') AS message, 'ETL_HALTS' AS created_by FROM l
