@@ -234,3 +234,18 @@ def write_transaction_log(spark: SparkSession, data_dir: str, out_dir: str) -> d
     finally:
         parsed.unpersist()
     return {"valid": f"{out_dir}/valid", "rejects": f"{out_dir}/rejects"}
+
+
+def describe_account_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema inferred from every parsable account line, as (path, data_type) rows.
+
+    Inference is Spark's own JSON inference over all parsable lines (staged as
+    text in the run folder), so it sees every field any line carries.
+    """
+    from tessera.operators.nested import describe_schema_of
+    from tessera.session import run_folder
+    from tessera.sources.json_lines import infer_json_schema, strip_trailing_comma
+    lines = parse_account_lines(read_table(spark, data_dir, "account_txns")).where("parsable")
+    texts = lines.select(strip_trailing_comma(F.col("line")).alias("line"))
+    schema = infer_json_schema(spark, texts, "line", run_folder(spark, "account_schema") + "/texts")
+    return describe_schema_of(spark, schema).select("path", "data_type")
