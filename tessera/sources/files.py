@@ -81,7 +81,8 @@ def copy_jdbc(spark: SparkSession, source_url: str, source_table: str, target_ur
     The key bounds come from a one-row aggregate pushed to the source; each
     range is read and appended by its own task.
     """
-    bounds = read_jdbc(spark, source_url, f"(SELECT MIN({split_column}) AS LO, MAX({split_column}) AS HI "
+    quoted = f'"{split_column}"'
+    bounds = read_jdbc(spark, source_url, f"(SELECT MIN({quoted}) AS LO, MAX({quoted}) AS HI "
                                           f"FROM {source_table}) B", properties=source_props).first()
     lo, hi = int(bounds[0]), int(bounds[1])
     data = read_jdbc(spark, source_url, source_table, (split_column, lo, hi + 1, partitions), source_props)
