@@ -8,6 +8,11 @@ sorted rows, a small table of per-task counts gives every row its exact global
 position within its key, and neighbour-based values (rolling means, previous and
 next values) are joined on (key, position), which hashes evenly because positions
 are distinct.  Results are exact; nothing is sampled or capped.
+
+The range-partitioned path costs a checkpoint and extra joins, so each operator
+first measures its largest key group (one partial aggregate over the key
+columns).  When every group fits comfortably in one task, a plain window with a
+single shuffle is used instead; both paths give identical results.
 """
 
 from __future__ import annotations
@@ -19,6 +24,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 POS = "_pos"
+# Largest key group, in rows, that is still sorted within one task.
+HOT_KEY_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the biggest key group (the whole frame when there are no keys)."""
+    if not keys:
+        return df.count()
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
+def _has_hot_key(df: DataFrame, keys: list[str], hot_key_rows: int | None) -> bool:
+    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    return largest_group(df, keys) > limit
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -61,12 +81,15 @@ def _join_chunks(ranged: DataFrame, chunks: DataFrame, keys: list[str]) -> DataF
     return ranged.join(chunks, cond, "inner").drop("_k_pid", *[f"_k_{k}" for k in keys])
 
 
-def with_position(df: DataFrame, keys: list[str], order: list[Column], out: str = POS) -> DataFrame:
+def with_position(df: DataFrame, keys: list[str], order: list[Column], out: str = POS,
+                  hot_key_rows: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its key in ``order``.
 
     ``order`` must be a total order for positions to be repeatable; rows that tie
     on every order column are interchangeable copies.  Null keys form one group.
     """
+    if not _has_hot_key(df, keys, hot_key_rows):
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
     ranged = ranged_chunks(df, keys, order)
     chunks = _chunk_offsets(ranged, keys, {"n": F.count(F.lit(1))})
     joined = _join_chunks(ranged, chunks, keys)
@@ -74,20 +97,24 @@ def with_position(df: DataFrame, keys: list[str], order: list[Column], out: str
             .drop("_mid", "_pid", "_first", "_beforen"))
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list[Column], out: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, keys: list[str], order: list[Column], out: str = "position",
+                hot_key_rows: int | None = None) -> DataFrame:
     """Position within the key from 1, no gaps; copies take consecutive positions."""
-    return with_position(df, keys, order, out).withColumn(out, F.col(out).cast("int"))
+    return with_position(df, keys, order, out, hot_key_rows).withColumn(out, F.col(out).cast("int"))
 
 
 def rolling_average(df: DataFrame, keys: list[str], order: list[Column], value: str,
-                    preceding: int = 4, out: str = "rolling_average") -> DataFrame:
+                    preceding: int = 4, out: str = "rolling_average", hot_key_rows: int | None = None) -> DataFrame:
     """Mean of ``value`` over the row and up to ``preceding`` rows before it within the key.
 
     Each row contributes to the windows of itself and the next ``preceding``
     positions; grouping by (key, target position) sums each window.  Nulls are
     skipped as in ``avg``.
     """
-    pos = with_position(df, keys, order)
+    if not _has_hot_key(df, keys, hot_key_rows):
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-preceding, 0)
+        return df.withColumn(out, F.avg(value).over(w))
+    pos = with_position(df, keys, order, hot_key_rows=0)
     contrib = pos.select(*keys, F.col(POS).alias("_base"), F.col(value).alias("_v"))
     spread = contrib.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(preceding)))) \
         .select(*keys, (F.col("_base") + F.col("_k")).alias("_target"), "_v")
@@ -99,12 +126,17 @@ def rolling_average(df: DataFrame, keys: list[str], order: list[Column], value:
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[Column], value: str,
-                   prefix: str = "running_") -> DataFrame:
+                   prefix: str = "running_", hot_key_rows: int | None = None) -> DataFrame:
     """Cumulative sum, mean and count of ``value`` over the row and all rows before it.
 
     Sums run within each range-partitioned chunk of a key, and the totals of the
     key's earlier chunks (a table of at most one row per key and task) are added.
     """
+    if not _has_hot_key(df, keys, hot_key_rows):
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return (df.withColumn(f"{prefix}sum", F.sum(value).over(w))
+                .withColumn(f"{prefix}count", F.count(value).over(w))
+                .withColumn(f"{prefix}mean", F.try_divide(F.col(f"{prefix}sum"), F.col(f"{prefix}count"))))
     ranged = ranged_chunks(df, keys, order)
     chunks = _chunk_offsets(ranged, keys, {"s": F.sum(value), "c": F.count(value)})
     w = Window.partitionBy(*keys, "_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
@@ -120,17 +152,21 @@ def running_totals(df: DataFrame, keys: list[str], order: list[Column], value: s
 
 
 def cumulative_average(df: DataFrame, keys: list[str], order_col: str, value: str,
-                       out: str = "cumulative_avg") -> DataFrame:
+                       out: str = "cumulative_avg", hot_key_rows: int | None = None) -> DataFrame:
     """Mean of ``value`` over all rows of the key whose ``order_col`` is at most the row's.
 
     This is the default RANGE frame, so rows that tie on ``order_col`` share one
     value.  Rows are first collapsed to one (key, order value) row with a partial
     aggregate, then the running totals run over that smaller table.
     """
+    if not _has_hot_key(df, keys, hot_key_rows):
+        w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first()) \
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out, F.avg(value).over(w))
     per_t = df.groupBy(*keys, order_col).agg(F.sum(value).alias("_s"), F.count(value).alias("_c"))
-    run = running_totals(per_t, keys, [F.col(order_col).asc_nulls_first()], "_s", prefix="_r_")
+    run = running_totals(per_t, keys, [F.col(order_col).asc_nulls_first()], "_s", prefix="_r_", hot_key_rows=0)
     cnt = running_totals(per_t.select(*keys, order_col, "_c"), keys, [F.col(order_col).asc_nulls_first()], "_c",
-                         prefix="_q_")
+                         prefix="_q_", hot_key_rows=0)
     run = run.select(*keys, order_col, "_r_sum")
     cnt = cnt.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col(order_col).alias("_c_t"), "_q_sum")
     cond = reduce(lambda a, b: a & b, [run[k].eqNullSafe(cnt[f"_c_{k}"]) for k in keys],
@@ -143,13 +179,20 @@ def cumulative_average(df: DataFrame, keys: list[str], order_col: str, value: st
 
 
 def neighbours(df: DataFrame, keys: list[str], order: list[Column], col: str,
-               prev_out: str = "prev", next_out: str = "next", first_out: str | None = "first") -> DataFrame:
+               prev_out: str = "prev", next_out: str = "next", first_out: str | None = "first",
+               hot_key_rows: int | None = None) -> DataFrame:
     """Previous, next and first value of ``col`` within the key's order.
 
     Previous and next come from joins on (key, position ± 1); the first value is
     the row at position 1, joined back on the key.
     """
-    pos = with_position(df, keys, order)
+    if not _has_hot_key(df, keys, hot_key_rows):
+        w = Window.partitionBy(*keys).orderBy(*order)
+        out = df.withColumn(prev_out, F.lag(col).over(w)).withColumn(next_out, F.lead(col).over(w))
+        if first_out:
+            out = out.withColumn(first_out, F.first(col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        return out
+    pos = with_position(df, keys, order, hot_key_rows=0)
     base = pos.select(*keys, POS, F.col(col).alias("_v"))
 
     def shifted(delta: int, name: str) -> DataFrame:
@@ -171,14 +214,16 @@ def neighbours(df: DataFrame, keys: list[str], order: list[Column], col: str,
 
 
 def sliding_mean(df: DataFrame, order: list[Column], value: str, n: int = 3,
-                 start_col: str = "start_seq", key_col: str | None = None, out: str = "mean") -> DataFrame:
+                 start_col: str = "start_seq", key_col: str | None = None, out: str = "mean",
+                 hot_key_rows: int | None = None) -> DataFrame:
     """Mean of every full run of ``n`` consecutive rows of one global sequence.
 
     Each row is copied to the runs that start at it and at the ``n - 1`` rows
     before it; runs are grouped by start position and only those with all ``n``
-    rows are kept.  No single-partition window is involved.
+    rows are kept.  Positions come from :func:`with_position`, which uses a
+    single-partition window only when the whole sequence is small.
     """
-    pos = with_position(df, [], order)
+    pos = with_position(df, [], order, hot_key_rows=hot_key_rows)
     start = key_col or start_col
     contrib = pos.select(F.col(POS).alias("_p"), F.col(value).alias("_v"), *( [F.col(key_col)] if key_col else []))
     spread = contrib.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))

@@ -28,7 +28,9 @@ def field(parts: Column, i: int) -> Column:
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add parts, field count (trailing empty fields not counted), type, accepted flag and trade date."""
     parts = F.split(F.col("line"), r"\|", -1)
-    n_fields = F.size(F.split(F.regexp_replace(F.col("line"), r"\|+$", ""), r"\|", -1))
+    # Each trailing separator adds one empty field at the end; those do not count.
+    trailing = F.length(F.regexp_extract(F.col("line"), r"\|*$", 0))
+    n_fields = F.greatest(F.size(parts) - trailing, F.lit(1))
     f0 = F.get(parts, 0)
     msgtype = F.when(f0.contains("1013"), "1013").when(f0.contains("1041"), "1041").when(f0.contains("1017"), "1017")
     need = F.when(msgtype == "1017", 25).otherwise(6)
@@ -54,11 +56,11 @@ def _last_per_key(spark: SparkSession, data_dir: str, msgtype: str, fields: dict
     """The last accepted line of a type per (trade date, symbol, vendor time), by file then line number."""
     p = parse_feed(read_table(spark, data_dir, "market_feed"))
     p = p.where((F.col("msgtype") == msgtype) & F.col("accepted"))
+    # Only the output fields travel through the shuffle, not the whole split line.
     p = p.select("trd_date", field(F.col("parts"), 5).alias("symbol"), field(F.col("parts"), 4).alias("vendortime"),
-                 "file", "line_no", "parts")
-    last = latest_by_key(p, ["trd_date", "symbol", "vendortime"], ["file", "line_no"], ["parts"])
-    return last.select("trd_date", "symbol", "vendortime", F.lit(msgtype).alias("msgtype"),
-                       *[c.alias(n) for n, c in fields.items()],
+                 "file", "line_no", *[c.alias(n) for n, c in fields.items()])
+    last = latest_by_key(p, ["trd_date", "symbol", "vendortime"], ["file", "line_no"], list(fields))
+    return last.select("trd_date", "symbol", "vendortime", F.lit(msgtype).alias("msgtype"), *fields,
                        F.lit(CREATED_BY[msgtype]).alias("created_by"),
                        F.current_timestamp().alias("created_date"))
 
