@@ -39,22 +39,26 @@ def parse_feed(lines: DataFrame) -> DataFrame:
             .withColumn("trd_date", F.to_date(F.regexp_extract("file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))))
 
 
-def route_market_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_counts(lines: DataFrame) -> DataFrame:
     """Accepted and rejected line counts per message type; other types are ignored."""
-    p = parse_feed(read_table(spark, data_dir, "market_feed")).where(F.col("msgtype").isNotNull())
+    p = parse_feed(lines).where(F.col("msgtype").isNotNull())
     return p.groupBy("msgtype").agg(F.count_if("accepted").alias("accepted"),
                                     F.count_if(~F.col("accepted")).alias("rejected"))
 
 
+def route_market_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_counts(read_table(spark, data_dir, "market_feed"))
+
+
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of a known type with too few fields: file, line_no and type."""
     p = parse_feed(read_table(spark, data_dir, "market_feed"))
     return p.where(F.col("msgtype").isNotNull() & ~F.col("accepted")).select("file", "line_no", "msgtype")
 
 
-def _last_per_key(spark: SparkSession, data_dir: str, msgtype: str, fields: dict[str, Column]) -> DataFrame:
+def _last_per_key(lines: DataFrame, msgtype: str, fields: dict[str, Column]) -> DataFrame:
     """The last accepted line of a type per (trade date, symbol, vendor time), by file then line number."""
-    p = parse_feed(read_table(spark, data_dir, "market_feed"))
+    p = parse_feed(lines)
     p = p.where((F.col("msgtype") == msgtype) & F.col("accepted"))
     # Only the output fields travel through the shuffle, not the whole split line.
     p = p.select("trd_date", field(F.col("parts"), 5).alias("symbol"), field(F.col("parts"), 4).alias("vendortime"),
@@ -65,16 +69,22 @@ def _last_per_key(spark: SparkSession, data_dir: str, msgtype: str, fields: dict
                        F.current_timestamp().alias("created_date"))
 
 
-def market_halts(spark: SparkSession, data_dir: str) -> DataFrame:
+def halts(lines: DataFrame) -> DataFrame:
+    """Trading halts (type 1013): reason, status, update time and message per key."""
     parts = F.col("parts")
-    return _last_per_key(spark, data_dir, "1013", {
+    return _last_per_key(lines, "1013", {
         "reasoncode": field(parts, 6), "statuscode": field(parts, 7),
         "updatetime": field(parts, 8), "message": field(parts, 9)})
 
 
-def market_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_halts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return halts(read_table(spark, data_dir, "market_feed"))
+
+
+def price_bands(lines: DataFrame) -> DataFrame:
+    """Limit-up/limit-down bands (type 1041): limits, indicator and effective time per key."""
     parts = F.col("parts")
-    return _last_per_key(spark, data_dir, "1041", {
+    return _last_per_key(lines, "1041", {
         "limitdown": field(parts, 6), "limitup": field(parts, 7),
         "indicator": field(parts, 8), "effectivetime": field(parts, 9)})
 
@@ -83,7 +93,11 @@ def _price(text: Column) -> Column:
     return F.when(text != "", text.try_cast("double"))
 
 
-def market_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_bands(read_table(spark, data_dir, "market_feed"))
+
+
+def best_quotes(lines: DataFrame) -> DataFrame:
     """Bid and offer chosen by the selector f15; under B or C an empty side falls back to A's field."""
     parts = F.col("parts")
     sel = field(parts, 15)
@@ -96,11 +110,15 @@ def market_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
                 .when(sel == "C", F.when(c_f == "", a_f).otherwise(c_f)))
         return _price(text)
 
-    return _last_per_key(spark, data_dir, "1017", {
+    return _last_per_key(lines, "1017", {
         "timeindex": field(parts, 1), "selector": sel,
         "bid": pick(25, 24, a_bid), "offer": pick(37, 30, a_offer)})
 
 
+def market_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return best_quotes(read_table(spark, data_dir, "market_feed"))
+
+
 def export_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> str:
     """Write a result as delimited text with a header; fields holding the separator are quoted."""
     out = df.coalesce(1) if single_file else df
