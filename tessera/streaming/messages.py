@@ -29,7 +29,12 @@ def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: i
 
 
 def dedupe_records(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per (topic, partition, offset) with bounded state."""
+    """One row per (topic, partition, offset) with bounded state.
+
+    Copies share their broker time, so the watermark only has to cover how far one
+    partition may lag the newest record seen; records later than ``delay`` are
+    dropped by the watermark, so choose it above the sources' lag.
+    """
     return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
 
 
@@ -85,9 +90,9 @@ def stream_card_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
-def resumable_card_decode(records: DataFrame) -> DataFrame:
+def resumable_card_decode(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """The columns written by the restartable card decoder."""
-    d = decode_card_stream(dedupe_records(records))
+    d = decode_card_stream(dedupe_records(records, delay))
     return d.select("partition", "offset", "cc_num", "trans_num", "trans_time",
                     F.col("amt").try_cast("double").alias("amt"))
 
