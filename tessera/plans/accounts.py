@@ -53,12 +53,12 @@ def parse_account_lines(lines: DataFrame) -> DataFrame:
 
 
 def parsable_account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_account_lines(read_table(spark, data_dir, "account_txns")).where("parsable")
+    return parse_account_lines(read_table(spark, data_dir, "account_txns", spread=True)).where("parsable")
 
 
 def quarantined_account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that hold no single JSON object: file, line_no and the text."""
-    return (parse_account_lines(read_table(spark, data_dir, "account_txns"))
+    return (parse_account_lines(read_table(spark, data_dir, "account_txns", spread=True))
             .where(~F.col("parsable")).select("file", "line_no", "line"))
 
 
@@ -88,7 +88,7 @@ def write_clean_account_transactions(spark: SparkSession, data_dir: str, out_dir
     One scan of the input feeds both outputs: the parse is persisted for the two
     writes and released afterwards.
     """
-    parsed = parse_account_lines(read_table(spark, data_dir, "account_txns")).persist()
+    parsed = parse_account_lines(read_table(spark, data_dir, "account_txns", spread=True)).persist()
     try:
         clean = clean_transactions(parsed.where("parsable"))
         clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
@@ -180,7 +180,7 @@ def account_lines_never_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     right stays, repeats included.  Only the resend side's distinct texts are
     shuffled, and AQE splits a skewed text if one dominates.
     """
-    lines = read_table(spark, data_dir, "account_txns")
+    lines = read_table(spark, data_dir, "account_txns", spread=True)
     left = lines.where(F.col("file").contains("/batch-"))
     right = lines.where(F.col("file").contains("/resend-")).select("line").distinct()
     return left.join(right, left["line"].eqNullSafe(right["line"]), "left_anti").select("file", "line_no", "line")
@@ -189,7 +189,7 @@ def account_lines_never_resent(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the transaction log topic, every record kept with a reject reason or null."""
     from tessera.sources.messages import distinct_records
-    recs = distinct_records(read_table(spark, data_dir, "messages"), "account_tx")
+    recs = distinct_records(read_table(spark, data_dir, "messages", spread=True), "account_tx")
     return parse_transaction_log(recs)
 
 
@@ -245,7 +245,7 @@ def describe_account_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.operators.nested import describe_schema_of
     from tessera.session import run_folder
     from tessera.sources.json_lines import infer_json_schema, strip_trailing_comma
-    lines = parse_account_lines(read_table(spark, data_dir, "account_txns")).where("parsable")
+    lines = parse_account_lines(read_table(spark, data_dir, "account_txns", spread=True)).where("parsable")
     texts = lines.select(strip_trailing_comma(F.col("line")).alias("line"))
     schema = infer_json_schema(spark, texts, "line", run_folder(spark, "account_schema") + "/texts")
     return describe_schema_of(spark, schema).select("path", "data_type")

@@ -149,7 +149,7 @@ def write_messages(messages: DataFrame, target: str) -> str:
 def card_messages_to_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-value items keyed ``cc_num:trans_time`` with every non-null field as a string attribute."""
     from tessera.sources.messages import CARD_MESSAGE_FIELDS
-    d = decoded_card_messages(read_table(spark, data_dir, "messages"))
+    d = decoded_card_messages(read_table(spark, data_dir, "messages", spread=True))
     payloads = d.select(*CARD_MESSAGE_FIELDS).distinct() \
         .where(F.col("cc_num").isNotNull() & F.col("trans_time").isNotNull())
     attrs = F.map_filter(F.create_map(*[x for f in CARD_MESSAGE_FIELDS for x in (F.lit(f), F.col(f))]),
@@ -159,13 +159,13 @@ def card_messages_to_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_offset_range(spark: SparkSession, data_dir: str, start: int = 100, length: int = 500) -> DataFrame:
     """Records of the card topic in [first + start, first + start + length) of each partition."""
-    recs = distinct_records(read_table(spark, data_dir, "messages"), "card_tx")
+    recs = distinct_records(read_table(spark, data_dir, "messages", spread=True), "card_tx")
     return offset_range(recs, start, length).select("partition", "offset", "timestamp", "key", "value")
 
 
 def align_card_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded card messages cast to the history's types; values that do not convert become null."""
-    d = typed_card_messages(decoded_card_messages(read_table(spark, data_dir, "messages")))
+    d = typed_card_messages(decoded_card_messages(read_table(spark, data_dir, "messages", spread=True)))
     return d.select("partition", "offset", "cc_num", "first", "last", "trans_num", "trans_time", "category",
                     "merchant", "amt", "merch_lat", "merch_long")
 
@@ -231,7 +231,7 @@ def card_message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.session import run_folder
     from tessera.sources.json_lines import infer_json_schema
     from tessera.sources.messages import decode_json_values, CARD_MESSAGE_SCHEMA
-    recs = distinct_records(read_table(spark, data_dir, "messages"), "card_tx")
+    recs = distinct_records(read_table(spark, data_dir, "messages", spread=True), "card_tx")
     objs = decode_json_values(recs, CARD_MESSAGE_SCHEMA)
     inferred = infer_json_schema(spark, objs, "value", run_folder(spark, "card_message_schema") + "/texts")
     return schema_drift(describe_schema_of(spark, inferred), describe_schema_of(spark, MESSAGE_TARGET_SCHEMA))

@@ -47,12 +47,12 @@ def route_counts(lines: DataFrame) -> DataFrame:
 
 
 def route_market_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return route_counts(read_table(spark, data_dir, "market_feed"))
+    return route_counts(read_table(spark, data_dir, "market_feed", spread=True))
 
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of a known type with too few fields: file, line_no and type."""
-    p = parse_feed(read_table(spark, data_dir, "market_feed"))
+    p = parse_feed(read_table(spark, data_dir, "market_feed", spread=True))
     return p.where(F.col("msgtype").isNotNull() & ~F.col("accepted")).select("file", "line_no", "msgtype")
 
 
@@ -78,7 +78,7 @@ def halts(lines: DataFrame) -> DataFrame:
 
 
 def market_halts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return halts(read_table(spark, data_dir, "market_feed"))
+    return halts(read_table(spark, data_dir, "market_feed", spread=True))
 
 
 def price_bands(lines: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _price(text: Column) -> Column:
 
 
 def market_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_bands(read_table(spark, data_dir, "market_feed"))
+    return price_bands(read_table(spark, data_dir, "market_feed", spread=True))
 
 
 def best_quotes(lines: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def best_quotes(lines: DataFrame) -> DataFrame:
 
 
 def market_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return best_quotes(read_table(spark, data_dir, "market_feed"))
+    return best_quotes(read_table(spark, data_dir, "market_feed", spread=True))
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> str:
@@ -171,20 +171,20 @@ FIX_COLUMNS = ["stocksymbol", "transacttime", "clordid", "msgtype", "orderqty",
 
 def ingest_fix_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct typed order events from FIX messages, stamped with the load time in epoch ms."""
-    recs = read_table(spark, data_dir, "messages").where(F.col("topic") == "fix")
+    recs = read_table(spark, data_dir, "messages", spread=True).where(F.col("topic") == "fix")
     p = parse_fix(recs).where(F.col("reject").isNull())
     return p.select(*FIX_COLUMNS).distinct().withColumn("lastupdated", F.unix_millis(F.current_timestamp()))
 
 
 def fix_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIX records that miss a required tag or carry a bad number: partition, offset, value, reject."""
-    recs = read_table(spark, data_dir, "messages").where(F.col("topic") == "fix")
+    recs = read_table(spark, data_dir, "messages", spread=True).where(F.col("topic") == "fix")
     return parse_fix(recs).where(F.col("reject").isNotNull()).select("partition", "offset", "value", "reject")
 
 
 def feed_fields_as_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per field of every feed line, empty and trailing empty fields included."""
-    lines = read_table(spark, data_dir, "market_feed")
+    lines = read_table(spark, data_dir, "market_feed", spread=True)
     return lines.select("file", "line_no", F.posexplode(F.split("line", r"\|", -1)).alias("position", "field")) \
         .withColumn("position", F.col("position").cast("int"))
 
@@ -201,7 +201,7 @@ def clean_feed_line(line: Column) -> Column:
 
 
 def feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "market_feed")
+    lines = read_table(spark, data_dir, "market_feed", spread=True)
     return lines.select(F.to_date(F.regexp_extract("file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)).alias("trd_date"),
                         "file", "line_no", clean_feed_line(F.col("line")).alias("clean_line"))
 

@@ -43,7 +43,7 @@ def unwrap_attribute_items(image: Column) -> list[Column]:
 
 def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records once per event id, with parsed key and images."""
-    c = read_table(spark, data_dir, "title_changes").dropDuplicates(["event_id"])
+    c = read_table(spark, data_dir, "title_changes", spread=True).dropDuplicates(["event_id"])
     return (c.withColumn("new", F.from_json("new_image", IMAGE_SCHEMA))
             .withColumn("key", F.from_json("keys", KEY_SCHEMA)))
 

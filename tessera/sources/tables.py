@@ -13,9 +13,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch scan of one input table."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch scan of one input table.
+
+    With ``spread``, a scan that yields fewer input partitions than the cluster's
+    default parallelism (a table stored as one or two large row groups) is
+    round-robin repartitioned first, so heavy per-row parsing uses every core.
+    Tables stored as many files already scan in parallel and are left alone.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
