@@ -244,3 +244,9 @@ def load_partition_with_audit(spark: SparkSession, data_dir: str, business_date:
     from tessera.session import run_folder
     src = read_table(spark, data_dir, "card_txns")
     return load_partition(spark, src, "trans_date", business_date, target or run_folder(spark, "card_load"))
+
+
+def card_holders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card holders with placeholder job texts (``?``, ``NULL``) turned into null."""
+    from tessera.operators.relational import replace_sentinels
+    return replace_sentinels(card_holders(spark, data_dir), ["job"])

@@ -214,3 +214,21 @@ def spend_alerts(state: DataFrame, history: DataFrame, margin: float = 2000.0) -
 def stream_spend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.plans.accounts import account_summary
     return spend_alerts(stream_account_state(spark, data_dir), account_summary(spark, data_dir))
+
+
+# ---- change-feed replication -----------------------------------------------------------------
+
+def stream_title_inserts(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
+    """Replicate the new image of every INSERT change record into a typed table, as a stream.
+
+    Re-delivered records are dropped by a watermarked de-duplication on event id;
+    other events are ignored.  Returns the target table's content.
+    """
+    from tessera.plans.titles import IMAGE_SCHEMA, unwrap_attribute_items
+    run = run_folder(spark, "stream_title_inserts")
+    changes = stream_table(spark, data_dir, "title_changes")
+    ins = (changes.withWatermark("approx_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
+           .where(F.col("event_name") == "INSERT")
+           .select("event_id", F.from_json("new_image", IMAGE_SCHEMA).alias("new")))
+    run_append(ins.select("event_id", *unwrap_attribute_items(F.col("new"))), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")

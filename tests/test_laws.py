@@ -146,3 +146,16 @@ def test_toxicity_classifier_beats_majority(spark, sf_mid):
     acc = out.where("toxic = prediction").count() / n
     majority = max(r["count"] for r in out.groupBy("toxic").count().collect()) / n
     assert acc >= majority - 0.05
+
+
+def test_fraud_tables_rerun_replaces_by_key(spark, sf_mid, scratch):
+    from tessera.sources.keyed import read_keyed
+    target = os.path.join(scratch, "keyed")
+    cards.load_fraud_tables(spark, sf_mid, target, batch_id=0)
+    cards.load_fraud_tables(spark, sf_mid, target, batch_id=0)
+    cards.load_fraud_tables(spark, sf_mid, target, batch_id=1)
+    keys = ["cc_num", "trans_time"]
+    both = read_keyed(spark, f"{target}/fraud", keys).unionByName(read_keyed(spark, f"{target}/non_fraud", keys))
+    expected = cards.enrich_card_history(spark, sf_mid)
+    assert both.count() == expected.count()
+    assert both.select(expected.columns).exceptAll(expected).count() == 0

@@ -19,6 +19,7 @@ CASES = {
     "ingest_fix_orders": (market.ingest_fix_orders, FIX_COLUMNS),
     "feed_fields_as_lines": (market.feed_fields_as_lines, None),
     "feed_to_parquet": (market.feed_to_parquet, None),
+    "market_feed_rejects": (market.rejected_feed_lines, None),
 }
 
 
