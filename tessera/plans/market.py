@@ -119,14 +119,27 @@ def market_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_quotes(read_table(spark, data_dir, "market_feed", spread=True))
 
 
+# How a null is written in delimited exports, so that an empty text stays distinct from a null.
+NULL_TEXT = "\\N"
+
+
 def export_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> str:
-    """Write a result as delimited text with a header; fields holding the separator are quoted."""
+    """Write a result as delimited text with a header; fields holding the separator are quoted,
+    empty texts are written as ``""`` and nulls as ``\\N``."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("sep", sep).option("quote", '"') \
-        .option("escape", '"').csv(path)
+    (out.write.mode("overwrite").option("header", True).option("sep", sep).option("quote", '"')
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", NULL_TEXT).csv(path))
     return path
 
 
+def read_delimited_export(spark, path: str, schema, sep: str = ",") -> DataFrame:
+    """Read back a file written by :func:`export_delimited` with the same quoting rules."""
+    return (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", NULL_TEXT).option("multiLine", True).schema(schema).csv(path))
+
+
 # FIX tags: the required ones and the integer-valued ones.
 FIX_REQUIRED = ["55", "60", "11", "35"]
 

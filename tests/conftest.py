@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from tessera.session import build_session
+from tessera.session import build_session, ensure_checkpoint_dir
 
 
 def _data_root() -> str:
@@ -36,9 +36,8 @@ def sf_mid(data_root) -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
     session = build_session("local[*]", app_name="tessera-tests", conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # A test session may set its own checkpoint folder; a cluster names a shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-ckpt-", dir="/tmp"))
+    # A test session may use its own checkpoint folder when none is configured; a cluster names a shared one.
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="tessera-ckpt-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
