@@ -28,10 +28,11 @@ def field(parts: Column, i: int) -> Column:
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add parts, field count (trailing empty fields not counted), type, accepted flag and trade date."""
     parts = F.split(F.col("line"), r"\|", -1)
-    # Each trailing separator adds one empty field at the end; those do not count.
-    trailing = F.length(F.regexp_extract(F.col("line"), r"\|*$", 0))
-    n_fields = F.greatest(F.size(parts) - trailing, F.lit(1))
-    f0 = F.get(parts, 0)
+    # Fields are separators + 1; each trailing separator adds an empty field that does not count.
+    separators = F.length("line") - F.length(F.replace(F.col("line"), F.lit("|"), F.lit("")))
+    trailing = F.length(F.col("line")) - F.length(F.rtrim(F.col("line"), F.lit("|")))
+    n_fields = F.greatest(separators + 1 - trailing, F.lit(1))
+    f0 = F.substring_index(F.col("line"), "|", 1)
     msgtype = F.when(f0.contains("1013"), "1013").when(f0.contains("1041"), "1041").when(f0.contains("1017"), "1017")
     need = F.when(msgtype == "1017", 25).otherwise(6)
     return (lines.withColumn("parts", parts).withColumn("n_fields", n_fields).withColumn("msgtype", msgtype)

@@ -7,6 +7,7 @@ pruning and filter pushdown reach the scan from whatever the job selects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,13 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     With ``spread``, a scan that yields fewer input partitions than the cluster's
     default parallelism (a table stored as one or two large row groups) is
     round-robin repartitioned first, so heavy per-row parsing uses every core.
+    The always-true partition-id predicate after the repartition is not
+    deterministic, so the optimizer keeps later filters (which hold the parsing)
+    above the repartition instead of pushing them back into the scan tasks.
     Tables stored as many files already scan in parallel and are left alone.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         target = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+            df = df.repartition(target).where(F.spark_partition_id() >= 0)
     return df
 
 
