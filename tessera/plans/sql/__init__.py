@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, one file per job.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, one file per job.
 
 Each file reads the input tables as views under their own names.  The tests run
 the Spark job and the SQL over the same tables and compare the results.
