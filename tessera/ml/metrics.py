@@ -131,3 +131,12 @@ def multiclass_report(df: DataFrame, prediction: str, label: str) -> DataFrame:
                      (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"))
     return cells.crossJoin(summary).select(F.col("label").cast("int"), F.col("prediction").cast("int"),
                                            "rows", "accuracy", "weighted_f1")
+
+
+def curve_areas(df: DataFrame, score: str, label: str) -> dict[str, float]:
+    """Areas under the ROC and precision-recall curves of a score against a 0/1 label."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    data = df.select(F.col(score).cast("double").alias("_s"), F.col(label).cast("double").alias("_y"))
+    ev = BinaryClassificationEvaluator(rawPredictionCol="_s", labelCol="_y")
+    return {"auc_roc": ev.setMetricName("areaUnderROC").evaluate(data),
+            "auc_pr": ev.setMetricName("areaUnderPR").evaluate(data)}

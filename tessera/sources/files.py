@@ -119,3 +119,28 @@ def write_table(df: DataFrame, name: str, mode: str = "append", path: str | None
         w = w.option("path", path)
     w.saveAsTable(name)
     return name
+
+
+def convert_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType | str, sep: str = ",",
+                       header: bool = False, partition_by: list[str] | None = None) -> str:
+    """Convert a folder tree of delimited text (plain or gzip) to Parquet.
+
+    Text fields are trimmed, and runs of backslashes (each optionally followed by
+    ``n`` or ``r``, an escaped line break) become one space.
+    """
+    df = read_delimited(spark, src, schema, sep, header, recursive=True)
+    cleaned = df.select(*[F.trim(F.regexp_replace(F.col(f.name), r"(\\[nr]?)+", " ")).alias(f.name)
+                          if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+    w = cleaned.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(dst)
+    return dst
+
+
+def copy_fields_as_lines(spark: SparkSession, src: str, dst: str, sep: str) -> str:
+    """Copy text files with one output line per ``sep``-separated field of each input line."""
+    import re
+    lines = spark.read.text(src)
+    lines.select(F.explode(F.split("value", re.escape(sep), -1)).alias("value")).write.mode("overwrite").text(dst)
+    return dst
