@@ -188,13 +188,54 @@ def account_state(valid_rows: DataFrame, window: str = "1 hour", limit: float =
         _account_fold(limit), ACCOUNT_STATE_OUT, ACCOUNT_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
+def account_window_totals(valid_rows: DataFrame, window: str = "1 hour", limit: float = 4000.0) -> DataFrame:
+    """Streaming aggregate per (account, window): amount sum, row count and over-limit count.
+
+    Spark keeps these in its state store and combines them map-side before the
+    shuffle, so an account with a large share of the rows costs one partial row
+    per task and micro-batch.
+    """
+    return (valid_rows.groupBy("account", F.window("timestamp", window).alias("w"))
+            .agg(F.sum("amount").alias("w_sum"), F.count(F.lit(1)).alias("w_count"),
+                 F.count_if(F.col("amount") > limit).alias("w_over"))
+            .select("account", F.col("w.start").alias("window_start"), "w_sum", "w_count", "w_over"))
+
+
+def fold_account_windows(windows_table: DataFrame) -> DataFrame:
+    """Per account: lifetime total and count, latest window's start and mean, over-limit count."""
+    return (windows_table.groupBy("account")
+            .agg(F.sum("w_sum").alias("total_amount"), F.sum("w_count").alias("tx_count"),
+                 F.max("window_start").alias("window_start"),
+                 F.max_by(F.col("w_sum") / F.col("w_count"), F.col("window_start")).alias("window_mean"),
+                 F.sum("w_over").alias("over_limit_count"))
+            .select("account", "total_amount", F.col("tx_count").cast("long"), "window_start", "window_mean",
+                    F.col("over_limit_count").cast("long")))
+
+
 def stream_account_state(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
                          sink: str | None = None) -> DataFrame:
-    """Final per-account state after the available log records; restartable from its checkpoint."""
+    """Final per-account state after the available log records; restartable from its checkpoint.
+
+    The stream keeps (account, hour window) totals in Spark's state store and
+    writes changed ones per micro-batch; the per-account state is folded from
+    them when read.
+    """
     from tessera.plans.accounts import parse_transaction_log
     run = run_folder(spark, "stream_account_state")
     recs = dedupe_records(messages_stream(spark, data_dir)).where(F.col("topic") == "account_tx")
     valid = parse_transaction_log(recs).where(F.col("reason").isNull())
+    windows_now = run_keyed_updates(account_window_totals(valid), ["account", "window_start"],
+                                    sink or f"{run}/out", checkpoint or f"{run}/checkpoint")
+    return fold_account_windows(windows_now)
+
+
+def stream_account_state_pandas(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                                sink: str | None = None) -> DataFrame:
+    """The same final state kept by a custom per-account state function (``applyInPandasWithState``)."""
+    from tessera.plans.accounts import parse_transaction_log
+    run = run_folder(spark, "stream_account_state_pandas")
+    recs = dedupe_records(messages_stream(spark, data_dir)).where(F.col("topic") == "account_tx")
+    valid = parse_transaction_log(recs).where(F.col("reason").isNull())
     s = account_state(valid)
     out = run_keyed_updates(s, ["account"], sink or f"{run}/out", checkpoint or f"{run}/checkpoint")
     return out.select("account", "total_amount", "tx_count", F.timestamp_micros("window_start_us").alias("window_start"),
