@@ -107,3 +107,26 @@ def zip_with_index(df: DataFrame, order: list[Column], out: str = "position") ->
     """Number rows from 1 in a global order without a single-partition window."""
     from tessera.operators.windows import with_position
     return with_position(df, [], order, out)
+
+
+def sort_rows(df: DataFrame, keys: list[Column | str]) -> DataFrame:
+    """Global sort on several keys (range-partitioned by Spark, so no single task sorts everything)."""
+    return df.orderBy(*keys)
+
+
+def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order``: a per-task top-k merged into at most ``k`` rows per task."""
+    return df.orderBy(*order).limit(k)
+
+
+def count_by(df: DataFrame, keys: list[Column | str] | None = None, out: str = "count") -> DataFrame:
+    """Row count overall, or per key."""
+    return df.groupBy(*(keys or [])).agg(F.count(F.lit(1)).alias(out))
+
+
+def union_all(frames: list[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Bag union by column name of several frames (or stream shards)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=allow_missing)
+    return out
