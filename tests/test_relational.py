@@ -63,3 +63,16 @@ def test_json_responses(spark, scratch):
                                    "body string")
     t = json_responses_to_table(spark, bodies, "body", os.path.join(scratch, "bodies"))
     assert set(t.columns) == {"page", "items", "extra"} and t.count() == 2
+
+
+def test_product_bridge(spark):
+    from tessera.plans.products import build_product_bridge
+    # Made-up plans with product columns and a catalogue keyed by product name.
+    plans = spark.createDataFrame([("p1", "Gold", "Silver"), ("p2", "Gold", None), ("p3", " ", "Bronze")],
+                                  "plan string, prod1 string, prod2 string")
+    products = spark.createDataFrame([("Gold", "brand-a"), ("Silver", "brand-b"), ("Tin", "brand-c")],
+                                     "product string, brand string")
+    out = build_product_bridge(plans, "plan", ["prod1", "prod2"], products, "product", "2026-03-01")
+    got = sorted((r["plan"], r["name"], r["brand"], str(r["effective_date"])) for r in out.collect())
+    assert got == [(p, n, b, "2026-03-01") for p in ("p1", "p2", "p3") for n, b in (("Gold", "brand-a"),
+                                                                                    ("Silver", "brand-b"))]
