@@ -62,10 +62,11 @@ def typed_card_messages(decoded: DataFrame) -> DataFrame:
 def offset_range(records: DataFrame, start_after_first: int, length: int) -> DataFrame:
     """Records whose offset lies in [F + start, F + start + length) of their partition, F its first offset.
 
-    The first offset per partition is a tiny aggregate (one row per partition),
-    broadcast back to the records.
+    The first offset per partition is a tiny aggregate (one row per broker
+    partition), broadcast back to the records after a size check.
     """
+    from tessera.operators.joins import bounded_broadcast
     firsts = records.groupBy("partition").agg(F.min("offset").alias("_first"))
-    r = records.join(F.broadcast(firsts), "partition")
+    r = records.join(bounded_broadcast(firsts, 100_000), "partition")
     return r.where((F.col("offset") >= F.col("_first") + start_after_first)
                    & (F.col("offset") < F.col("_first") + start_after_first + length)).drop("_first")

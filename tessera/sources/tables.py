@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Times in these tables are UTC instants; every job reads and writes them in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -25,6 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     above the repartition instead of pushing them back into the scan tasks.
     Tables stored as many files already scan in parallel and are left alone.
     """
+    pin_utc(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         target = spark.sparkContext.defaultParallelism
@@ -42,6 +49,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     are picked up by the next trigger.  The schema is taken from the batch read.
     """
     schema = read_table(spark, data_dir, name).schema
+    pin_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
