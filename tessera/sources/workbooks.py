@@ -77,27 +77,37 @@ def workbook_bytes(header: list[str], rows: list[list], sheet: str) -> bytes:
     return buf.getvalue()
 
 
-def export_workbooks(df: DataFrame, by: str, folder: str, sheet: str = "Sheet1") -> DataFrame:
-    """Write one workbook per value of ``by`` into ``folder``; returns a manifest (key, path, rows).
-
-    Each group's rows are written by the task that holds the group, so the
-    export runs in parallel across groups and nothing passes through the driver.
+def export_workbooks(df: DataFrame, by: str, folder: str, sheet: str = "Sheet1",
+                     max_rows: int = 500_000) -> DataFrame:
+    """Write one workbook per value of ``by`` into ``folder``; returns a manifest (key, part, path, rows).
+
+    A group larger than ``max_rows`` is split into parts by a hash of the row,
+    each part its own workbook, so no task writes more than about ``max_rows``
+    rows and no sheet exceeds a spreadsheet's row limit.  The number of parts per
+    group comes from a small per-group count.  Groups are written in parallel by
+    the tasks that hold them; nothing passes through the driver.
     """
+    from tessera.operators.joins import bounded_broadcast
     from tessera.session import local_path
     cols = [c for c in df.columns]
+    strings = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    parts = (strings.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+             .select(F.col(by).alias("_k"), F.ceil(F.col("_n") / F.lit(max_rows)).cast("int").alias("_parts")))
+    tagged = strings.join(bounded_broadcast(parts), strings[by].eqNullSafe(F.col("_k"))) \
+        .withColumn("_part", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_parts"))).drop("_k", "_parts")
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         key = str(pdf[by].iloc[0])
+        part = int(pdf["_part"].iloc[0])
         safe = re.sub(r"[^A-Za-z0-9_.-]", "_", key)
-        target = os.path.join(local_path(folder), f"{by}={safe}.xlsx")
+        target = os.path.join(local_path(folder), f"{by}={safe}-part-{part:05d}.xlsx")
         os.makedirs(os.path.dirname(target), exist_ok=True)
         rows = [[None if pd.isna(v) else v for v in r] for r in pdf[cols].itertuples(index=False, name=None)]
         with open(target, "wb") as fh:
             fh.write(workbook_bytes(cols, rows, sheet))
-        return pd.DataFrame({"key": [key], "path": [target], "rows": [len(pdf)]})
+        return pd.DataFrame({"key": [key], "part": [part], "path": [target], "rows": [len(pdf)]})
 
-    strings = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    return strings.groupBy(by).applyInPandas(write, "key string, path string, rows long")
+    return tagged.groupBy(by, "_part").applyInPandas(write, "key string, part int, path string, rows long")
 
 
 def _sheet_rows(content: bytes, sheet: str):

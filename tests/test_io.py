@@ -79,3 +79,14 @@ def test_sort_topk_count_union(spark):
     assert {r["n"]: r["count"] for r in R.count_by(df, ["n"]).collect()} == {1: 2, 2: 1, 3: 1}
     u = R.union_all([df, df.select("s", "n"), df.select("n")], allow_missing=True)
     assert u.count() == 12 and u.where("s is null").count() == 4
+
+
+def test_workbooks_split_large_groups(spark, scratch):
+    from tessera.sources.workbooks import export_workbooks, read_workbooks
+    df = spark.range(50).select((F.col("id") % 2).alias("owner"), F.col("id").alias("item"))
+    folder = os.path.join(scratch, "wb")
+    manifest = export_workbooks(df, "owner", folder, "s", max_rows=10).collect()
+    assert sum(r["rows"] for r in manifest) == 50
+    assert {r["key"] for r in manifest} == {"0", "1"} and len(manifest) > 2
+    back = read_workbooks(spark, folder, "s", "A", "B")
+    assert sorted(int(r["item"]) for r in back.collect()) == list(range(50))
