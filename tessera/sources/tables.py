@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Scans with at most this many input partitions may be spread before heavy parsing.
+SPREAD_MAX_INPUT_PARTITIONS = 4
+
+
 def pin_utc(spark: SparkSession) -> None:
     """Times in these tables are UTC instants; every job reads and writes them in UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
@@ -23,9 +27,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Batch scan of one input table.
 
-    With ``spread``, a scan that yields fewer input partitions than the cluster's
-    default parallelism (a table stored as one or two large row groups) is
-    round-robin repartitioned first, so heavy per-row parsing uses every core.
+    With ``spread``, a scan of at most ``SPREAD_MAX_INPUT_PARTITIONS`` input
+    partitions (a table stored as a few large row groups) is round-robin
+    repartitioned to the default parallelism first, so heavy per-row parsing uses
+    every core.  Larger tables split into many partitions already and are never
+    shuffled for this.
     The always-true partition-id predicate after the repartition is not
     deterministic, so the optimizer keeps later filters (which hold the parsing)
     above the repartition instead of pushing them back into the scan tasks.
@@ -35,7 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        n = df.rdd.getNumPartitions()
+        if n <= SPREAD_MAX_INPUT_PARTITIONS and n < target:
             df = df.repartition(target).where(F.spark_partition_id() >= 0)
     return df
 
