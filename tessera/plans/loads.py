@@ -18,9 +18,9 @@ def load_partition(spark: SparkSession, source: DataFrame, partition_col: str, b
     Returns the audit row: business_date, source_rows, target_rows, status.
     """
     selected = source.where(F.col(partition_col) == business_date)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     cols = [c for c in selected.columns if c != partition_col] + [partition_col]
-    selected.select(*cols).write.mode("overwrite").partitionBy(partition_col).parquet(target)
+    (selected.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(target))
     name = f"tessera_load_{uuid.uuid4().hex[:12]}"
     spark.catalog.createTable(name, path=target, source="parquet")
     spark.sql(f"MSCK REPAIR TABLE {name}")
