@@ -46,7 +46,10 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 
 
 def _parts(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Range partitions for the hot-key path: at least the input's partition count, so each
+    range holds about one input split's worth of rows however large the data grows."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, df.rdd.getNumPartitions())
 
 
 def ranged_chunks(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
