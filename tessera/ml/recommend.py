@@ -24,16 +24,27 @@ def cleaned_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explicit_als(seed: int = 3) -> ALS:
-    return ALS(maxIter=5, regParam=0.1, userCol="user", itemCol="movie", ratingCol="rating",
+    return ALS(maxIter=5, regParam=0.1, userCol="user", itemCol="movie", ratingCol="centered",
                coldStartStrategy="drop", seed=seed)
 
 
+def fit_explicit(ratings: DataFrame, seed: int = 3):
+    """Explicit factorisation of ratings centred on their mean; returns (model, mean).
+
+    ALS has no bias terms, so the factors would otherwise spend their few
+    iterations learning the overall level; predictions add the mean back.
+    """
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    model = explicit_als(seed).fit(ratings.withColumn("centered", F.col("rating") - F.lit(mean)))
+    return model, float(mean)
+
+
 def movie_als_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of explicit factorisation on an 80/20 split; cold-start test rows are dropped."""
     r = cleaned_ratings(spark, data_dir)
     train, test = hash_split(r, ["user", "movie"], 0.2)
-    model = explicit_als().fit(train)
-    pred = model.transform(test)
+    model, mean = fit_explicit(train)
+    pred = model.transform(test).withColumn("prediction", F.col("prediction") + F.lit(mean))
     rmse = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(pred)
     return pred.agg(F.count(F.lit(1)).alias("test_rows")).withColumn("rmse", F.lit(float(rmse)))
 
@@ -45,21 +56,22 @@ def _with_titles(recs: DataFrame, spark: SparkSession, data_dir: str) -> DataFra
 
 def recommend_movies(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each user's ``k`` best movies by predicted rating, ranked from 1, with titles."""
-    model = explicit_als().fit(cleaned_ratings(spark, data_dir))
+    model, mean = fit_explicit(cleaned_ratings(spark, data_dir))
     recs = model.recommendForAllUsers(k).select(F.col("user").cast("long").alias("user_id"),
                                                 F.posexplode("recommendations").alias("pos", "r"))
     recs = recs.select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                       F.col("r.movie").alias("movie_id"), F.col("r.rating").alias("score"))
+                       F.col("r.movie").alias("movie_id"), (F.col("r.rating") + F.lit(mean)).cast("float").alias("score"))
     return _with_titles(recs, spark, data_dir).select("user_id", "rank", "movie_id", "title", "score")
 
 
 def best_users_per_movie(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each movie's ``k`` best users by predicted rating."""
-    model = explicit_als().fit(cleaned_ratings(spark, data_dir))
+    model, mean = fit_explicit(cleaned_ratings(spark, data_dir))
     recs = model.recommendForAllItems(k).select(F.col("movie").alias("movie_id"),
                                                 F.posexplode("recommendations").alias("pos", "r"))
     return recs.select("movie_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                       F.col("r.user").cast("long").alias("user_id"), F.col("r.rating").alias("score"))
+                       F.col("r.user").cast("long").alias("user_id"),
+                       (F.col("r.rating") + F.lit(mean)).cast("float").alias("score"))
 
 
 def implicit_movie_preferences(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

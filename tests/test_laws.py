@@ -159,3 +159,15 @@ def test_fraud_tables_rerun_replaces_by_key(spark, sf_mid, scratch):
     expected = cards.enrich_card_history(spark, sf_mid)
     assert both.count() == expected.count()
     assert both.select(expected.columns).exceptAll(expected).count() == 0
+
+
+def test_movie_factorisation_quality(spark, sf_mid):
+    from tessera.ml import recommend
+    out = recommend.movie_als_rmse(spark, sf_mid).first()
+    assert out["test_rows"] > 0 and out["rmse"] <= 1.0
+    recs = recommend.recommend_movies(spark, sf_mid)
+    users = recommend.cleaned_ratings(spark, sf_mid).groupBy("user").agg(F.avg("rating").alias("m"))
+    per_user = recs.groupBy("user_id").agg(F.countDistinct("movie_id").alias("n"))
+    assert per_user.where("n = 3").count() >= 0.9 * per_user.count()
+    top = recs.where("rank = 1").join(users, recs["user_id"] == users["user"])
+    assert top.agg(F.avg("score")).first()[0] >= top.agg(F.avg(F.col("m") - 0.5)).first()[0]
