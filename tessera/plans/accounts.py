@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from tessera.functions.dates import parse_month_day_year
 from tessera.operators import windows
-from tessera.sources.json_lines import parse_json_objects
+from tessera.sources.json_lines import canonical_keys, parse_json_objects
 from tessera.sources.tables import read_table
 
 ACCOUNT_LINE_SCHEMA = T.StructType([
@@ -33,9 +33,17 @@ ACCOUNT_LINE_SCHEMA = T.StructType([
 TRANSACTION_LOG_HEADER = "id,date,account,amount,description"
 
 
+# Field names of an account line; they match whatever their case in the data.
+ACCOUNT_FIELD_NAMES = ["ID", "Account", "Number", "FirstName", "LastName", "Date", "Amount", "Description"]
+
+
 def parse_account_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its parse: file, line_no, line, parsable and the typed fields."""
-    p = parse_json_objects(lines, "line", ACCOUNT_LINE_SCHEMA)
+    """Every line with its parse: file, line_no, line, parsable and the typed fields.
+
+    Field names are matched without regard to case.
+    """
+    keyed = lines.withColumn("_keyed", canonical_keys(F.col("line"), ACCOUNT_FIELD_NAMES))
+    p = parse_json_objects(keyed, "_keyed", ACCOUNT_LINE_SCHEMA)
     return p.select(
         "file", "line_no", "line", "parsable",
         F.col("j.ID").alias("raw_id"),

@@ -70,3 +70,19 @@ def infer_json_schema(spark, texts: DataFrame, text_col: str, staging_dir: str)
     """
     texts.select(F.col(text_col).alias("value")).write.mode("overwrite").text(staging_dir)
     return spark.read.option("samplingRatio", 1.0).json(staging_dir).schema
+
+
+def canonical_keys(text: Column, names: list[str]) -> Column:
+    """Rewrite object keys that equal one of ``names`` ignoring case to that exact spelling.
+
+    Only lines holding such a key in another spelling are rewritten: a single
+    guard pattern (canonical spellings excluded by a look-ahead) selects them, so
+    ordinary lines cost one scan.
+    """
+    canonical = "|".join(f'{n}"' for n in names)
+    loose = "|".join(names)
+    guard = f'"(?!(?:{canonical}))(?i:{loose})"\\s*:'
+    fixed = text
+    for n in names:
+        fixed = F.regexp_replace(fixed, f'"(?i:{n})"(\\s*):', f'"{n}"$1:')
+    return F.when(text.rlike(guard), fixed).otherwise(text)

@@ -164,3 +164,14 @@ def test_schema_drift_and_names(spark):
     assert d == {"id": "type_changed", "extra": "added", "gone": "missing"}
     n = normalize_column_names(spark.createDataFrame([(1, 2)], "`a b.c` int, `_x@@y` int"))
     assert n.columns == ["a_b_c", "x_y"]
+
+
+def test_account_fields_match_any_case(spark):
+    # Made-up lines whose field names use other spellings.
+    lines = ['{"id":7,"account":{"number":"X1","FIRSTNAME":"Bo","lastName":"Ek"},"DATE":"3/7/2026","amount":5.5,'
+             '"description":"Gym"},', '{"ID":8,"Account":{"Number":"X2"},"Amount":1.0,"Description":"a \\"id\\": b"}']
+    df = spark.createDataFrame([("f/2026-03-07/batch-000.json", i, l) for i, l in enumerate(lines)],
+                               "file string, line_no long, line string")
+    rows = {r["id"]: r for r in accounts.parse_account_lines(df).where("parsable").collect()}
+    assert rows[7]["account_number"] == "X1" and rows[7]["first_name"] == "Bo" and rows[7]["amount"] == 5.5
+    assert rows[8]["description"] == 'a "id": b'
