@@ -37,7 +37,17 @@ def largest_group(df: DataFrame, keys: list[str]) -> int:
 
 
 def _has_hot_key(df: DataFrame, keys: list[str], hot_key_rows: int | None) -> bool:
+    """Whether the largest key group exceeds ``hot_key_rows`` (default ``HOT_KEY_ROWS``).
+
+    ``0`` always takes the range-partitioned path and ``sys.maxsize`` never does;
+    callers that already know the group sizes pass one of these to skip the count.
+    """
+    import sys
     limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    if limit <= 0:
+        return True
+    if limit >= sys.maxsize:
+        return False
     return largest_group(df, keys) > limit
 
 

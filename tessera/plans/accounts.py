@@ -113,18 +113,34 @@ def account_order() -> list:
             F.col("file").asc_nulls_first(), F.col("line_no").asc_nulls_first()]
 
 
+def account_path_choice(spark: SparkSession, data_dir: str) -> int:
+    """``hot_key_rows`` for the account window jobs, decided from the raw lines.
+
+    The choice between a plain window and the range-partitioned path needs only
+    approximate group sizes, so account numbers are pulled from the raw text
+    with a pattern instead of parsing every line's JSON a second time.
+    """
+    import sys
+    raw = read_table(spark, data_dir, "account_txns", spread=True).select(
+        F.regexp_extract("line", r'"(?i:number)"\s*:\s*"([^"]*)"', 1).alias("k"))
+    biggest = windows.largest_group(raw, ["k"])
+    return 0 if biggest > windows.HOT_KEY_ROWS else sys.maxsize
+
+
 def account_rolling_average(spark: SparkSession, data_dir: str, preceding: int = 4) -> DataFrame:
     """Mean amount of each cleaned row and up to ``preceding`` earlier rows of its account."""
     clean = clean_account_transactions(spark, data_dir)
     out = windows.rolling_average(clean, ["account_number"], account_order(), "amount",
-                                  preceding=preceding, out="rolling_average")
+                                  preceding=preceding, out="rolling_average",
+                                  hot_key_rows=account_path_choice(spark, data_dir))
     return out.select("file", "line_no", "account_number", "date", "amount", "description", "rolling_average")
 
 
 def account_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum, mean and count of cleaned amounts per account, in account order."""
     clean = clean_account_transactions(spark, data_dir)
-    out = windows.running_totals(clean, ["account_number"], account_order(), "amount")
+    out = windows.running_totals(clean, ["account_number"], account_order(), "amount",
+                                 hot_key_rows=account_path_choice(spark, data_dir))
     return out.select("file", "line_no", "account_number", "date", "amount",
                       "running_sum", "running_mean", "running_count")
 
