@@ -97,19 +97,23 @@ def resumable_card_decode(records: DataFrame, delay: str = DEDUP_DELAY) -> DataF
                     F.col("amt").try_cast("double").alias("amt"))
 
 
-def run_until_marker(df: DataFrame, sink: str, checkpoint: str, marker: str, trigger: str = "1 second",
-                     poll_seconds: float = 0.2, timeout_seconds: float = 600.0) -> bool:
-    """Append the stream to ``sink`` until a stop marker file appears or the input is drained.
-
-    The query is stopped between micro-batches when the marker shows up; the
-    file sink's commit log and the checkpoint make a later restart continue
-    exactly where it stopped.  Returns True if the marker stopped the query.
+def run_until_marker(df: DataFrame, sink: str | None, checkpoint: str, marker: str, trigger: str = "1 second",
+                     poll_seconds: float = 0.2, timeout_seconds: float = 600.0, foreach_batch=None) -> bool:
+    """Run the stream until a stop marker file appears or the input is drained.
+
+    Rows are appended to the Parquet ``sink``, or handed to ``foreach_batch``
+    when given.  The query is stopped between micro-batches when the marker
+    shows up; the sink's commit log and the checkpoint make a later restart
+    continue exactly where it stopped.  Returns True if the marker stopped it.
     """
     import os
     import time
     from tessera.session import local_path
-    q = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-         .trigger(processingTime=trigger).start(sink))
+    w = df.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
+    if foreach_batch is not None:
+        q = w.foreachBatch(foreach_batch).start()
+    else:
+        q = w.format("parquet").outputMode("append").start(sink)
     start = time.time()
     stopped = False
     try:
