@@ -171,3 +171,16 @@ def test_movie_factorisation_quality(spark, sf_mid):
     assert per_user.where("n = 3").count() >= 0.9 * per_user.count()
     top = recs.where("rank = 1").join(users, recs["user_id"] == users["user"])
     assert top.agg(F.avg("score")).first()[0] >= top.agg(F.avg(F.col("m") - 0.5)).first()[0]
+
+
+def test_fraud_stream_stop_and_resume(spark, sf_mid, scratch):
+    model_dir = os.path.join(scratch, "m")
+    fraud.fit_fraud_model(spark, sf_mid, model_dir)
+    marker = os.path.join(scratch, "STOP")
+    open(marker, "w").close()
+    tables, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
+    stopped = fraud.score_fraud_stream(spark, sf_mid, model_dir, tables, stop_marker=marker, checkpoint=ckpt)
+    assert stopped.count() >= 0
+    resumed = fraud.score_fraud_stream(spark, sf_mid, model_dir, tables, checkpoint=ckpt)
+    full = fraud.score_fraud_stream(spark, sf_mid, model_dir)
+    assert resumed.exceptAll(full).count() == 0 and full.exceptAll(resumed).count() == 0
