@@ -39,3 +39,22 @@ def test_hashed_tfidf_weights(spark, sf_small):
     for r in out[:50]:
         v = r["features"]
         assert all(0.0 <= x <= r["n_tokens"] * top + 1e-9 for x in v.values)
+
+
+def test_category_index_one_hot_law(spark, sf_mid):
+    from pyspark.ml.feature import OneHotEncoder
+    from pyspark.ml.functions import vector_to_array
+    from tessera.plans.cards import index_card_categories
+    idx = index_card_categories(spark, sf_mid)
+    n = idx.count()
+    enc = OneHotEncoder(inputCol="i", outputCol="v", dropLast=True).fit(idx.withColumn("i", F.col("index").cast("double")))
+    vecs = enc.transform(idx.withColumn("i", F.col("index").cast("double"))) \
+        .select("index", vector_to_array("v").alias("a")).collect()
+    for r in vecs:
+        assert len(r["a"]) == n - 1
+        if r["index"] == n - 1:
+            assert sum(r["a"]) == 0
+        else:
+            assert r["a"][r["index"]] == 1.0 and sum(r["a"]) == 1.0
+    counts = [r["rows"] for r in idx.orderBy("index").collect()]
+    assert counts == sorted(counts, reverse=True)
