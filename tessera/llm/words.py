@@ -70,9 +70,9 @@ def span_hashes(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.
     return mix(np.add.reduceat(values, starts) * down[starts])
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_starts(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(which bytes lie in words, where words start, index of the first word of each row and the end)."""
-    inside = ~_SEPARATOR[data]
+    inside = ~separator[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
