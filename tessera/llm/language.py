@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.graph import saved
 from tessera.llm.words import ASCII_LOWER, text_slices
 
 BUCKETS = 1 << 13
@@ -120,7 +121,7 @@ def training_sample(labelled: DataFrame, per_language: int = 400) -> DataFrame:
     """
     place = (F.xxhash64(F.col("doc_id")).bitwiseAND(F.lit((1 << 20) - 1)) / float(1 << 20)).alias("place")
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    share = saved(known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")), "language-shares")
     return (known.withColumn("place", place).join(share, "lang").where("place < share")
             .select("text", "lang"))
 

@@ -143,13 +143,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, size: int, th
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
                                               pa.array([f[1] for f in found], pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    sets = saved(docs.join(one_each, same, "left_semi").select("text").mapInArrow(run, "node long, shingles array<long>")
-                 .dropDuplicates(["node"]), "shingles")
+    sets = saved(docs.join(one_each, same, "left_semi").select("text").mapInArrow(run, "node long, shingles array<long>"), "shingles")
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     shared = F.size(F.array_intersect("sa", "sb"))
     # Kept as a product of whole numbers' sizes: no division decides a link.
     enough = shared * (1 + threshold) + 1e-6 >= threshold * (F.size("sa") + F.size("sb"))
-    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8,

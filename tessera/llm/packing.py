@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
+ROWS_AT_ONCE = 2000
 _loaded: dict[int, WordIds] = {}
 
 
@@ -135,7 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer_json)
         bins = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             row, piece, ids = [], [], []
             texts = batch.column(1).fill_null("").to_pylist()
             for i, found in enumerate(encoder.encode(texts)):
