@@ -11,7 +11,8 @@ of their shingles, chosen so that no pair of similar classes is missed:
   shingles from an extended prefix.
 
 Each index entry bounds the overlap that is still possible, which removes most false candidates.
-In a list of the index every class is first compared with one hub.  Only where a list then still
+Sketches of the sets rule out
+most others.  In a list of the index every class is first compared with one hub.  Only where a list then still
 spans several components are its members compared across them.
 """
 
@@ -22,14 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from tessera.llm.graph import connected_components, saved
 from tessera.llm.words import mix, text_slices, window_hashes, word_hashes
 
 CHUNK_SHINGLES = 4_000_000
+SKETCH = 256
+#: Up to this many classes (two whole numbers each) are sent to all tasks; more are joined by a shuffle.
+SENT_CLASSES = 500_000
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -48,8 +53,13 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int(mix(np.array([(shingles * place).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Number of shingles in each of SKETCH parts of the hash range, at most 255."""
+    return np.minimum(255, np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SKETCH)).astype(np.uint8).tobytes()
+
+
 def _summary(docs: DataFrame, size: int) -> DataFrame:
-    """Rows (doc_id, text_key, n, node) for every text, and rows (shingle, seen) for shingles met repeatedly.
+    """Rows (doc_id, text_key, n, node, sketch) for every text, and rows (shingle, seen) for shingles met repeatedly.
 
     Occurrences are counted within runs of about four million shingles; a shingle met fewer than
     three times there isn't reported, so ``seen`` is a lower bound.  Copies in a run count once.
@@ -61,13 +71,15 @@ def _summary(docs: DataFrame, size: int) -> DataFrame:
             values, seen = np.unique(np.concatenate(kept), return_counts=True)
             values, seen = values[seen > 2].view(np.int64), seen[seen > 2]
             none = pa.nulls(len(values), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(values), pa.array(seen, pa.int64())], names=names)
+            return pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(len(values), pa.binary()),
+                                               pa.array(values), pa.array(seen, pa.int64())], names=names)
 
-        names = ["doc_id", "text_key", "n", "node", "shingle", "seen"]
+        names = ["doc_id", "text_key", "n", "node", "sketch", "shingle", "seen"]
         for batch in batches:
-            n, node = [], []
+            n, node, sketch = [], [], []
             for _, shingles in shingle_sets(batch.column(2), size):
                 n.append(len(shingles))
+                sketch.append(_sketch(shingles))
                 node.append(_set_id(shingles))
                 if len(shingles) and node[-1] not in nodes:
                     nodes.add(node[-1])
@@ -78,23 +90,27 @@ def _summary(docs: DataFrame, size: int) -> DataFrame:
                     kept, nodes, total = [], set(), 0
             none = pa.nulls(len(n), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64()),
-                                              pa.array(node, pa.int64()), none, none], names=names)
+                                              pa.array(node, pa.int64()), pa.array(sketch, pa.binary()), none, none], names=names)
         if kept:
             yield counted()
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(
-        run, "doc_id long, text_key long, n long, node long, shingle long, seen long")
+        run, "doc_id long, text_key long, n long, node long, sketch binary, shingle long, seen long")
 
 
 def _index(docs: DataFrame, size: int, threshold: float, frequent: np.ndarray, rank: np.ndarray) -> DataFrame:
-    """Index entries (key, node, n, most): ``most`` bounds the overlap with any other set that has the key."""
+    """Index entries (key, node, room).
+
+    ``room`` holds two numbers: a bound on the overlap with any other set that has the key (upper half)
+    and the set's size (lower half).
+    """
     beta = threshold / (1 + threshold)
     reach = 2 - 3 * beta + threshold * (1 - 3 * beta)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            keys, nodes, sizes, bounds = [], [], [], []
+            keys, nodes, rooms = [], [], []
             for _, s in shingle_sets(batch.column(0), size):
                 n, node = len(s), _set_id(s)
                 if not n or node in done:
@@ -112,22 +128,33 @@ def _index(docs: DataFrame, size: int, threshold: float, frequent: np.ndarray, r
                     key = np.concatenate([key, pairs])
                     most = np.concatenate([most, np.full(len(pairs), n - len(rare))])
                 keys.append(key)
-                bounds.append(most)
+                rooms.append((most << 32) + n)
                 nodes.append(np.full(len(key), node, np.int64))
-                sizes.append(np.full(len(key), n, np.int32))
             if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes)),
-                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(bounds).astype(np.int32))],
-                    names=["key", "node", "n", "most"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes)),
+                                                  pa.array(np.concatenate(rooms))], names=["key", "node", "room"])
+
+    return docs.select("text").mapInArrow(run, "key long, node long, room long")
+
+
+def _possible(threshold: float, one: str, other: str) -> Column:
+    """Whether the ``room`` of two index entries allows the threshold."""
+    size = F.col(one).bitwiseAND(F.lit(0xFFFFFFFF)) + F.col(other).bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.shiftright(F.least(one, other), 32) >= F.lit(threshold / (1 + threshold)) * size - 1e-6
 
-    return docs.select("text").mapInArrow(run, "key long, node long, n int, most int")
 
+def _plausible(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Drop pairs whose sketches rule the threshold out: no part can share more than the smaller of its two counts."""
+    @F.arrow_udf(LongType())
+    def most_shared(one: pa.Array, other: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SKETCH) for x in (one, other))
+        # A full count may stand for more, so it bounds nothing.
+        shared = np.where((a == 255) & (b == 255), 1 << 40, np.minimum(np.where(a == 255, b, a), np.where(b == 255, a, b)).astype(np.int64))
+        return pa.array(shared.sum(1))
 
-def _possible(threshold: float, n1: str, most1: str, n2: str, most2: str) -> F.Column:
-    """Whether two index entries leave room for the threshold."""
-    needed = F.lit(threshold / (1 + threshold)) * (F.col(n1) + F.col(n2)) - 1e-6
-    return F.least(F.col(most1), F.col(most2)) >= needed
+    left, right = (classes.select(F.col("node").alias(x), F.col("sketch").alias(f"s{x}"), F.col("n").alias(f"n{x}")) for x in "ab")
+    needed = F.lit(threshold / (1 + threshold)) * (F.col("na") + F.col("nb")) - 1e-6
+    return pairs.join(left, "a").join(right, "b").where(most_shared("sa", "sb") >= needed).select("a", "b")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -135,6 +162,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, size: int, th
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     one_each = (texts.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("k"))
                 .select("k.doc_id", "k.text_key"))
+    one_each = saved(one_each, "candidate-texts")
+    if one_each.count() <= SENT_CLASSES:
+        one_each = F.broadcast(one_each)
     same = docs["doc_id"].eqNullSafe(one_each["doc_id"]) & docs["text_key"].eqNullSafe(one_each["text_key"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +199,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     summary = saved(_summary(docs, shingle_words), "shingle-summary")
-    texts = summary.where("seen is null").select("doc_id", "text_key", "n", "node")
+    texts = summary.where("seen is null").select("doc_id", "text_key", "n", "node", "sketch")
     least = max(4, int(texts.count() * frequent_share))
     often = (summary.where("seen is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
              .where(F.col("seen") >= least).toPandas())
@@ -178,26 +208,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
 
     entries = _index(docs, shingle_words, threshold, values[order], seen[order])
     one_list = Window.partitionBy("key")
-    lists = saved(
-        entries.withColumns({"low": F.min("node").over(one_list), "high": F.max("node").over(one_list),
-                             "hub": F.max(F.struct("most", "n", "node")).over(one_list)})
-        .where("low <> high").select("key", "node", "n", "most", F.col("hub.node").alias("hub"),
-                                     F.col("hub.n").alias("hub_n"), F.col("hub.most").alias("hub_most")), "shingle-lists")
-    to_hub = saved(lists.where("node <> hub").where(_possible(threshold, "n", "most", "hub_n", "hub_most"))
-                   .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "hub-pairs")
+    lists = saved(entries.withColumns({"low": F.min("node").over(one_list), "high": F.max("node").over(one_list),
+                                       "hub": F.max(F.struct("room", "node")).over(one_list)})
+                  .where("low <> high").select("key", "node", "room", F.col("hub.node").alias("hub"), F.col("hub.room").alias("hub_room")),
+                  "shingle-lists")
+    sketched = saved(texts.where("node is not null").dropDuplicates(["node"]).select("node", "n", "sketch"), "sketches")
+    to_hub = (lists.where("node <> hub").where(_possible(threshold, "room", "hub_room"))
+              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+    to_hub = saved(_plausible(to_hub, sketched, threshold), "hub-pairs")
     links = _verified(to_hub, docs, texts, shingle_words, threshold)
     links = saved(links, "links")
     roots = connected_components(spark, links)
 
     placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     spread = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    apart = placed.join(spread, "key", "left_semi").select("key", "node", "n", "most", "root")
-    other = apart.select("key", *(F.col(c).alias(f"{c}2") for c in ("node", "n", "most", "root")))
-    across = saved(apart.join(other, "key")
+    apart = placed.join(spread, "key", "left_semi").select("key", "node", "room", "root")
+    other = apart.select("key", *(F.col(c).alias(f"{c}2") for c in ("node", "room", "root")))
+    across = (apart.join(other, "key")
                    .where((F.col("node") < F.col("node2")) & (F.col("root") != F.col("root2"))
-                          & _possible(threshold, "n", "most", "n2", "most2"))
+                          & _possible(threshold, "room", "room2"))
                    .select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct()
-                   .join(to_hub, ["a", "b"], "left_anti"), "other-pairs")
+                   .join(to_hub, ["a", "b"], "left_anti"))
+    across = saved(_plausible(across, sketched, threshold), "other-pairs")
     if not across.isEmpty():
         links = saved(links.union(_verified(across, docs, texts, shingle_words, threshold)), "links")
         roots = connected_components(spark, links)
