@@ -1,4 +1,4 @@
-"""Connected components of an edge table."""
+"""Saved intermediate tables, and connected components of an edge table."""
 
 from __future__ import annotations
 
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from tessera.session import run_folder
 
 
+def short_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """Hand Python at most ``rows`` texts of ``docs`` at a time, since texts can be long.  Returns ``docs``."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return docs
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, which cuts its lineage."""
     spark = df.sparkSession

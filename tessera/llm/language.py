@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.graph import saved
+from tessera.llm.graph import saved, short_batches
 from tessera.llm.words import ASCII_LOWER, text_slices
 
 BUCKETS = 1 << 13
@@ -150,5 +150,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     result = predicted("text")
-    return docs.withColumns({"lang_pred": F.when(has_letter, result["lang_pred"]).otherwise(UNDETERMINED),
+    return short_batches(docs).withColumns({"lang_pred": F.when(has_letter, result["lang_pred"]).otherwise(UNDETERMINED),
                              "lang_score": F.when(has_letter, result["lang_score"]).otherwise(0.0)})

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tessera.llm.graph import short_batches
+
 CACHED_WORDS = 250_000
-ROWS_AT_ONCE = 2000
 _loaded: dict[int, WordIds] = {}
 
 
@@ -136,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer_json)
         bins = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
-        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
+        for batch in batches:
             row, piece, ids = [], [], []
             texts = batch.column(1).fill_null("").to_pylist()
             for i, found in enumerate(encoder.encode(texts)):
@@ -155,5 +156,5 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
                  pa.array(length), pa.array(ids, pa.binary()), pa.array(place[:, 0]), pa.array(place[:, 1])], names=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return short_batches(docs).select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long")

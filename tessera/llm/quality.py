@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tessera.llm.graph import short_batches
 from tessera.llm.words import count_between, span_hashes, text_slices, window_hashes, word_hashes, word_starts
 
 SYMBOLS = b"#*$%&|<>"
@@ -101,7 +102,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
     that the text has twice or more.  Columns of these names are replaced.
     """
     found = _measured("text")
-    return docs.withColumns({name: found[name] for name in MEASURES})
+    return short_batches(docs).withColumns({name: found[name] for name in MEASURES})
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tessera.llm.graph import saved
+from tessera.llm.graph import saved, short_batches
 from tessera.llm.words import ASCII_LOWER, span_hashes, text_slices, word_starts
 
 WINDOW, STRIDE = 64, 48
@@ -263,4 +263,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def scored(texts: pa.Array) -> pa.Array:
         return pa.array(score(model, texts), pa.float64())
 
-    return docs.withColumn("toxicity", scored("text"))
+    return short_batches(docs).withColumn("toxicity", scored("text"))
