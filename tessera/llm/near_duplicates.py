@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from tessera.llm.graph import connected_components, saved, short_batches
 from tessera.llm.words import mix, text_slices, window_hashes, word_hashes
 
-CHUNK_SHINGLES = 2_000_000
+CHUNK_SHINGLES = 1_000_000
 SKETCH = 256
 #: Up to this many classes (two whole numbers each) are sent to all tasks; more are joined by a shuffle.
 SENT_CLASSES = 500_000
@@ -61,7 +61,7 @@ def _sketch(shingles: np.ndarray) -> bytes:
 def _summary(docs: DataFrame, size: int) -> DataFrame:
     """Rows (doc_id, text_key, n, node, sketch) for every text, and rows (shingle, seen) for shingles met repeatedly.
 
-    Occurrences are counted within runs of about two million shingles; a shingle met fewer than
+    Occurrences are counted within runs of about a million shingles; a shingle met fewer than
     three times there isn't reported, so ``seen`` is a lower bound.  Copies in a run count once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

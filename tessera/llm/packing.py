@@ -9,7 +9,8 @@ are open, the fullest closes.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from tessera.llm.graph import short_batches
 
-CACHED_WORDS = 250_000
+#: Words kept in each of two generations; a word that is used again moves to the newer one.
+CACHED_WORDS = 200_000
 _loaded: dict[int, WordIds] = {}
 
 
@@ -32,6 +34,7 @@ class WordIds(dict):
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.older: dict[str, bytes] = {}
         suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -42,22 +45,26 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        core = word[:-1]
-        if word[-1:] in (",", ".") and core.isalpha():
-            ids = self[core] + self[word[-1]]
-        else:
-            ids = self._ids(word)
-        self[word] = ids
+        if word in self.older:
+            ids = self[word] = self.older.pop(word)
+            return ids
+        core, last = word[:-1], word[-1]
+        if last in ",." and core.isalpha():
+            ids = self[word] = self[core] + self[last]
+            return ids
+        ids = self[word] = self._ids(word)
         return ids
 
-    def learn(self, words: set[str]) -> None:
-        """Encode many new words of letters in one call; the ends of words tell them apart."""
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode the new ones of many words of letters in one call; the ends of words tell them apart."""
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        new = {w[:-1] if w[-1] in ",." else w for w in words.difference(self) if w}
-        new = [w for w in new.difference(self) if w.isalpha()]
-        for i in range(0, len(new), 5000):
-            part = new[i:i + 5000]
+        unknown = set(filterfalse(self.__contains__, filter(None, words)))
+        new = {w[:-1] if w[-1] in ",." else w for w in filterfalse(self.older.__contains__, unknown)}
+        new = [w for w in new if w.isalpha() and w not in self and w not in self.older]
+        for i in range(0, len(new), 2000):
+            part = new[i:i + 2000]
             ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == len(part):
@@ -69,9 +76,9 @@ class WordIds(dict):
             for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
             return
-        for i in range(0, len(texts), 500):
-            split = [text.replace("\n", " ").split(" ") for text in texts[i:i + 500]]
-            self.learn(set().union(*split))
+        for i in range(0, len(texts), 200):
+            split = [text.replace("\n", " ").split(" ") for text in texts[i:i + 200]]
+            self.learn(chain.from_iterable(split))
             for words in split:
                 yield b"".join(map(self.__getitem__, filter(None, words)))
 
