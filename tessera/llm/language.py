@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import saved, short_batches
@@ -135,20 +135,27 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     return fit([r[0] for r in rows], [r[1] for r in rows])
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred and lang_score to every row; all other columns stay.
 
     A null text and a text without a letter are ``und`` with score 0.  Existing columns of
     these two names are replaced.
     """
-    @F.arrow_udf("struct<lang_pred: string, lang_score: double>")
     def predicted(text: pa.Array) -> pa.Array:
         best, sure = score(model, text)
         names = np.array(model.languages, object)[best]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure, pa.float64())],
                                           names=["lang_pred", "lang_score"])
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    result = predicted("text")
-    return short_batches(docs).withColumns({"lang_pred": F.when(has_letter, result["lang_pred"]).otherwise(UNDETERMINED),
-                             "lang_score": F.when(has_letter, result["lang_score"]).otherwise(0.0)})
+    # Marked nondeterministic so that a filter on the result doesn't run the model twice.
+    run = F.arrow_udf(predicted, "struct<lang_pred: string, lang_score: double>").asNondeterministic()
+    columns = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    known = has_letter("text")
+    return short_batches(docs).withColumn("_found", run("text")).select(
+        *columns, F.when(known, F.col("_found.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(known, F.col("_found.lang_score")).otherwise(0.0).alias("lang_score"))

@@ -12,9 +12,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tessera.llm.graph import short_batches
 from tessera.llm.words import count_between, span_hashes, text_slices, window_hashes, word_hashes, word_starts
@@ -86,23 +86,16 @@ def _repeated_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-@F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
-def _measured(texts: pa.Array) -> pa.Array:
-    parts = [(_words(*s), _word_chars(*s), _symbols(*s), _repeated_lines(*s)[1], _repeated_words(*s))
-             for s in ((data, offsets) for _, data, offsets in text_slices(texts))]
-    columns = [np.concatenate(c).astype(np.int64) for c in zip(*parts)] or [np.zeros(0, np.int64)] * len(MEASURES)
-    return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(MEASURES))
-
-
-def with_measures(docs: DataFrame) -> DataFrame:
-    """Add the columns of MEASURES, counted on the whole ``text``; a null text counts as empty.
+def measures(texts: pa.Array) -> list[np.ndarray]:
+    """The MEASURES of every text, counted on the whole text; a null text counts as empty.
 
     n_words; word_chars, the characters in words; n_symbols, characters of ``#*$%&|<>``; n_dup_lines,
     lines with a word that equal an earlier line; n_repeat_words, words in any window of five words
-    that the text has twice or more.  Columns of these names are replaced.
+    that the text has twice or more.
     """
-    found = _measured("text")
-    return short_batches(docs).withColumns({name: found[name] for name in MEASURES})
+    parts = [(_words(*s), _word_chars(*s), _symbols(*s), _repeated_lines(*s)[1], _repeated_words(*s))
+             for s in ((data, offsets) for _, data, offsets in text_slices(texts))]
+    return [np.concatenate(c).astype(np.int64) for c in zip(*parts)] or [np.zeros(0, np.int64)] * len(MEASURES)
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -140,23 +133,12 @@ def order_rules(sample: list[str], rules: dict[str, Rule] | None = None) -> list
     return sorted(rules, key=worth.__getitem__) if sample else list(rules)
 
 
-def passes_rules(text: Column, order: list[str], rules: dict[str, Rule] | None = None) -> Column:
-    """Whether a text passes all rules; null for a null text.  Runs the rules in ``order`` on what is left."""
-    chosen = [(RULES if rules is None else rules)[name] for name in order]
-
-    @F.arrow_udf("boolean")
-    def passed(texts: pa.Array) -> pa.Array:
-        left = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
-        known = np.zeros(len(texts), bool)
-        known[left] = True
-        for rule in chosen:
-            if len(left):
-                left = left[~rule(texts.take(pa.array(left)))]
-        kept = np.zeros(len(texts), bool)
-        kept[left] = True
-        return pa.array(kept, pa.bool_(), mask=~known)
-
-    return passed(text)
+def passing(texts: pa.Array, rules: list[Rule], left: np.ndarray) -> np.ndarray:
+    """Rows of ``left`` that pass all rules.  Each rule sees only what the ones before it let through."""
+    for rule in rules:
+        if len(left):
+            left = left[~rule(texts.take(pa.array(left)))]
+    return left
 
 
 def sample_texts(docs: DataFrame, count: int = 1000) -> list[str]:
@@ -166,14 +148,25 @@ def sample_texts(docs: DataFrame, count: int = 1000) -> list[str]:
     return [r.text for r in docs.where("text is not null").where(place < count / max(1, total)).select("text").collect()]
 
 
-def judge_quality(docs: DataFrame, least_words: int = 10, most_repeated: float = 0.2) -> DataFrame:
-    """Add the measures, base_failed and kept.
+def judge_quality(docs: DataFrame, least_words: int = 10, most_repeated: float = 0.2,
+                  rules: dict[str, Rule] | None = None) -> DataFrame:
+    """Add the measures (see ``measures``), base_failed and kept.
 
     base_failed: fewer than ``least_words`` words, or more than ``most_repeated`` of them in repeated
-    windows.  kept: false for those, else whether the text passes RULES.  A null or empty text fails.
+    windows.  kept: false for those, else whether the text passes ``rules`` (RULES if not given).  A null
+    or empty text fails.  Columns of these names are replaced.
     """
-    order = order_rules(sample_texts(docs))
-    base = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(most_repeated) + 1e-9)
-    judged = with_measures(docs).withColumn("base_failed", base)
-    passed = passes_rules(F.when(~F.col("base_failed"), F.col("text")), order)
-    return judged.withColumn("kept", F.coalesce(passed, F.lit(False)))
+    rules = RULES if rules is None else rules
+    ordered = [rules[name] for name in order_rules(sample_texts(docs), rules)]
+
+    def judged(texts: pa.Array) -> pa.Array:
+        found = dict(zip(MEASURES, measures(texts)))
+        failed = (found["n_words"] < least_words) | (found["n_repeat_words"] > most_repeated * found["n_words"] + 1e-9)
+        kept = np.zeros(len(texts), bool)
+        kept[passing(texts, ordered, np.flatnonzero(~failed))] = True
+        return pa.StructArray.from_arrays([*map(pa.array, found.values()), pa.array(failed), pa.array(kept)], names=[*MEASURES, "base_failed", "kept"])
+
+    kind = StructType([*(StructField(name, LongType()) for name in MEASURES), StructField("base_failed", BooleanType()), StructField("kept", BooleanType())])
+    columns = [c for c in docs.columns if c not in kind.names]
+    run = F.arrow_udf(judged, kind).asNondeterministic()
+    return short_batches(docs).withColumn("_judged", run("text")).select(*columns, "_judged.*")

@@ -259,8 +259,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> Toxicity
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add toxicity, the probability (0 to 1) that ``text`` is toxic; null and empty texts score near 0."""
-    @F.arrow_udf(DoubleType())
     def scored(texts: pa.Array) -> pa.Array:
         return pa.array(score(model, texts), pa.float64())
 
-    return short_batches(docs).withColumn("toxicity", scored("text"))
+    # Marked nondeterministic so that a filter on the result doesn't run the model twice.
+    return short_batches(docs).withColumn("toxicity", F.arrow_udf(scored, DoubleType()).asNondeterministic()("text"))
