@@ -21,10 +21,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     ``lang`` becomes the language found.  Without any labelled text nothing can be learned, and all
     texts with a letter stay as they are.
     """
+    docs = docs.where(language.has_letter("text"))
     labelled = docs.where(~queries.held_out())
-    if labelled.where("lang is not null and text is not null").isEmpty():
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs, language.train(labelled)).where(F.col("lang_pred") != language.UNDETERMINED)
+    if labelled.where("lang is not null").isEmpty():
+        return docs
+    found = language.identify_languages(docs, language.train(labelled))
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
