@@ -8,7 +8,6 @@ are open, the fullest closes.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Iterator
 from itertools import chain, filterfalse
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from tessera.llm.graph import short_batches
 
 #: Words kept in each of two generations; a word that is used again moves to the newer one.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 _loaded: dict[int, WordIds] = {}
 
 
@@ -35,7 +34,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.older: dict[str, bytes] = {}
-        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True

@@ -82,6 +82,17 @@ def _read(data: np.ndarray, offsets: np.ndarray) -> _Vocabulary:
     return _Vocabulary((hashes >> np.uint64(46)).astype(np.int64), bucket.astype(np.int64), gram_starts, token, bounds)
 
 
+def _read_all(texts: pa.Array) -> _Vocabulary:
+    """The vocabularies of all slices of a column, one behind the other; words may occur in several."""
+    parts, words, grams, tokens = [], 0, 0, 0
+    for _, data, offsets in text_slices(texts):
+        v = _read(data, offsets)
+        parts.append((v.word, v.gram, v.gram_starts + grams, v.token + words, v.bounds[:-1] + tokens))
+        words, grams, tokens = words + len(v.word), grams + len(v.gram), tokens + len(v.token)
+    columns = [np.concatenate(c) for c in zip(*parts)]
+    return _Vocabulary(*columns[:4], np.append(columns[4], tokens))
+
+
 def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, first token, tokens) of all overlapping windows; a text without words has none."""
     n = np.diff(bounds)
@@ -172,8 +183,9 @@ def _tokens(vocabulary: _Vocabulary, start: np.ndarray) -> np.ndarray:
     return vocabulary.token[np.minimum(start + np.arange(WINDOW)[:, None], len(vocabulary.token) - 1)]
 
 
-def _log_odds(bucket: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    a, b = (np.bincount(bucket[toxic == k], minlength=BUCKETS) for k in (1, 0))
+def _log_odds(bucket: np.ndarray, toxic: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Log odds by bucket from how often each of its members occurs in toxic and in other texts."""
+    a, b = (np.bincount(bucket, count, BUCKETS) for count in (toxic, other))
     return (np.log((a + 1) / (b + 1)) - np.log((a.sum() + 1) / (b.sum() + 1)) * ((a + b) > 0)).astype(np.float32)
 
 
@@ -183,18 +195,15 @@ def fit(texts: list[str], toxic: list[int], prevalence: float, steps: int = 400,
     While the network trains, each text's inputs come from the log odds of the other folds, since a
     word that only this text has tells nothing about new ones.
     """
-    column = pa.array(texts, pa.string())
-    data, offsets = next((d, o) for _, d, o in text_slices(column, 1 << 40))
-    v, y = _read(data, offsets), np.array(toxic)
+    v, y = _read_all(pa.array(texts, pa.string())), np.array(toxic)
     text_of_token = np.repeat(np.arange(len(y)), np.diff(v.bounds))
     fold = np.arange(len(y)) % FOLDS
     grams = np.diff(np.append(v.gram_starts, len(v.gram)))
 
     def odds(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        token, label = v.token[chosen], y[text_of_token[chosen]]
-        n = grams[token]
-        at = np.repeat(v.gram_starts[token] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-        return _log_odds(v.word[token], label), _log_odds(v.gram[at], np.repeat(label, n))
+        label = y[text_of_token]
+        a, b = (np.bincount(v.token[chosen & (label == k)], minlength=len(v.word)) for k in (1, 0))
+        return _log_odds(v.word, a, b), _log_odds(v.gram, np.repeat(a, grams), np.repeat(b, grams))
 
     text, start, size = _windows(v.bounds)
     x = np.concatenate([v.inputs(*odds(fold[text_of_token] != k)) for k in range(FOLDS)])
