@@ -6,21 +6,34 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.ml.features import hash_split
 from tessera.operators.joins import bounded_broadcast
 from tessera.plans.movies import latest_movie_rating
 from tessera.sources.tables import read_table
 
-# ALS stores ids as 32-bit integers.
-INT_MAX = 2_147_483_647
+NUMBERING_GROUPS = 1024
+
+
+def numbered_users(ratings: DataFrame) -> DataFrame:
+    """(user_id, user): consecutive whole numbers for all users, since ALS takes 32-bit ids only.
+
+    Users are numbered within hash groups, which then line up one behind the other.
+    """
+    users = ratings.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn(
+        "_group", F.pmod(F.xxhash64("user_id"), F.lit(NUMBERING_GROUPS)))
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = users.groupBy("_group").count().select("_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("user_id")) - 1
+    return users.join(starts, "_group").select("user_id", (F.col("_start") + place).cast("int").alias("user"))
 
 
 def cleaned_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest rating per (user, movie) with null and zero ratings dropped; ids checked to fit ALS."""
+    """Latest rating per (user, movie) with null and zero ratings dropped, and the user's number."""
     r = latest_movie_rating(spark, data_dir).where(F.col("rating").isNotNull() & (F.col("rating") != 0))
-    return r.where(F.col("user_id").between(0, INT_MAX)).select(
-        F.col("user_id").cast("int").alias("user"), F.col("movie_id").alias("movie"), F.col("rating").cast("float"))
+    return r.join(numbered_users(r), "user_id").select(
+        "user_id", "user", F.col("movie_id").alias("movie"), F.col("rating").cast("float"))
 
 
 def explicit_als(seed: int = 3) -> ALS:
@@ -56,9 +69,9 @@ def _with_titles(recs: DataFrame, spark: SparkSession, data_dir: str) -> DataFra
 
 def recommend_movies(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each user's ``k`` best movies by predicted rating, ranked from 1, with titles."""
-    model, mean = fit_explicit(cleaned_ratings(spark, data_dir))
-    recs = model.recommendForAllUsers(k).select(F.col("user").cast("long").alias("user_id"),
-                                                F.posexplode("recommendations").alias("pos", "r"))
+    ratings = cleaned_ratings(spark, data_dir)
+    model, mean = fit_explicit(ratings)
+    recs = model.recommendForAllUsers(k).join(ratings.select("user", "user_id").distinct(), "user").select("user_id", F.posexplode("recommendations").alias("pos", "r"))
     recs = recs.select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
                        F.col("r.movie").alias("movie_id"), (F.col("r.rating") + F.lit(mean)).cast("float").alias("score"))
     return _with_titles(recs, spark, data_dir).select("user_id", "rank", "movie_id", "title", "score")
@@ -66,24 +79,24 @@ def recommend_movies(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
 
 def best_users_per_movie(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each movie's ``k`` best users by predicted rating."""
-    model, mean = fit_explicit(cleaned_ratings(spark, data_dir))
+    ratings = cleaned_ratings(spark, data_dir)
+    model, mean = fit_explicit(ratings)
     recs = model.recommendForAllItems(k).select(F.col("movie").alias("movie_id"),
                                                 F.posexplode("recommendations").alias("pos", "r"))
-    return recs.select("movie_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                       F.col("r.user").cast("long").alias("user_id"),
+    recs = recs.withColumn("user", F.col("r.user")).join(ratings.select("user", "user_id").distinct(), "user")
+    return recs.select("movie_id", (F.col("pos") + 1).cast("int").alias("rank"), "user_id",
                        (F.col("r.rating") + F.lit(mean)).cast("float").alias("score"))
 
 
 def implicit_movie_preferences(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Implicit-feedback factorisation on how often each user rated each movie; top ``k`` per user."""
-    r = read_table(spark, data_dir, "movie_ratings").where(F.col("user_id").between(0, INT_MAX))
-    counts = r.groupBy(F.col("user_id").cast("int").alias("user"), F.col("movie_id").alias("movie")) \
+    r = read_table(spark, data_dir, "movie_ratings")
+    counts = r.join(numbered_users(r), "user_id").groupBy("user_id", "user", F.col("movie_id").alias("movie")) \
         .agg(F.count(F.lit(1)).cast("float").alias("plays"))
     als = ALS(maxIter=10, regParam=0.2, implicitPrefs=True, alpha=1.0, userCol="user", itemCol="movie",
               ratingCol="plays", coldStartStrategy="drop", seed=3)
     model = als.fit(counts)
-    recs = model.recommendForAllUsers(k).select(F.col("user").cast("long").alias("user_id"),
-                                                F.posexplode("recommendations").alias("pos", "r"))
+    recs = model.recommendForAllUsers(k).join(counts.select("user", "user_id").distinct(), "user").select("user_id", F.posexplode("recommendations").alias("pos", "r"))
     recs = recs.select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
                        F.col("r.movie").alias("movie_id"), F.col("r.rating").alias("preference"))
     return _with_titles(recs, spark, data_dir).select("user_id", "rank", "movie_id", "title", "preference")

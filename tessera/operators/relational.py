@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,7 +56,7 @@ def replace_sentinels(df: DataFrame, cols: list[str], tokens=("?", "NULL"), valu
 
 def split_to_columns(df: DataFrame, col: str, sep: str, schema: T.StructType, drop: bool = True) -> DataFrame:
     """A delimited string becomes named, typed columns; missing or unconvertible fields are null."""
-    parts = F.split(F.col(col), sep, -1)
+    parts = F.split(F.col(col), re.escape(sep), -1)
     out = df.withColumns({f.name: F.get(parts, i).try_cast(f.dataType) for i, f in enumerate(schema.fields)})
     return out.drop(col) if drop else out
 

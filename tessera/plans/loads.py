@@ -12,15 +12,13 @@ def load_partition(spark: SparkSession, source: DataFrame, partition_col: str, b
                    target: str, audit_target: str | None = None) -> DataFrame:
     """Replace one date partition of a Parquet table, analyse it and append an audit row.
 
-    Dynamic partition overwrite replaces only the partitions present in the
-    written rows, so other dates are untouched and a rerun gives the same table.
+    The date's own folder is overwritten, also when the source no longer has rows for
+    it.  Other dates are untouched and a rerun gives the same table.
     The table is registered in the session catalog for ``ANALYZE TABLE``.
     Returns the audit row: business_date, source_rows, target_rows, status.
     """
     selected = source.where(F.col(partition_col) == business_date)
-    cols = [c for c in selected.columns if c != partition_col] + [partition_col]
-    (selected.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target))
+    selected.drop(partition_col).write.mode("overwrite").parquet(f"{target}/{partition_col}={business_date}")
     name = f"tessera_load_{uuid.uuid4().hex[:12]}"
     spark.catalog.createTable(name, path=target, source="parquet")
     spark.sql(f"MSCK REPAIR TABLE {name}")

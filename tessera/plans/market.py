@@ -211,7 +211,7 @@ def write_fields_as_text(spark: SparkSession, data_dir: str, target: str) -> str
 
 def clean_feed_line(line: Column) -> Column:
     """Runs of backslashes (each optionally followed by n or r) become one space; then spaces are trimmed."""
-    return F.trim(F.regexp_replace(line, r"(\\[nr]?)+", " "))
+    return F.trim(F.regexp_replace(line, r"(?:\\[nr]?)++", " "))
 
 
 def feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

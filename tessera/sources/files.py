@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ def read_text_records(spark: SparkSession, path: str, sep: str, schema: T.Struct
     field converts to its declared type.
     """
     lines = spark.read.text(path)
-    parts = F.split(F.col("value"), sep, -1)
+    parts = F.split(F.col("value"), re.escape(sep), -1)
     fields = [F.regexp_replace(F.trim(F.get(parts, i)), r'^"|"$', "") for i in range(len(schema.fields))]
     typed = [f.try_cast(s.dataType).alias(s.name) for f, s in zip(fields, schema.fields)]
     ok = F.size(parts) == len(schema.fields)
@@ -129,7 +131,7 @@ def convert_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.Struct
     ``n`` or ``r``, an escaped line break) become one space.
     """
     df = read_delimited(spark, src, schema, sep, header, recursive=True)
-    cleaned = df.select(*[F.trim(F.regexp_replace(F.col(f.name), r"(\\[nr]?)+", " ")).alias(f.name)
+    cleaned = df.select(*[F.trim(F.regexp_replace(F.col(f.name), r"(?:\\[nr]?)++", " ")).alias(f.name)
                           if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
     w = cleaned.write.mode("overwrite")
     if partition_by:
@@ -140,7 +142,6 @@ def convert_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.Struct
 
 def copy_fields_as_lines(spark: SparkSession, src: str, dst: str, sep: str) -> str:
     """Copy text files with one output line per ``sep``-separated field of each input line."""
-    import re
     lines = spark.read.text(src)
     lines.select(F.explode(F.split("value", re.escape(sep), -1)).alias("value")).write.mode("overwrite").text(dst)
     return dst

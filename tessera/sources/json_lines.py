@@ -32,6 +32,11 @@ def with_string_leaves(schema: T.StructType) -> T.StructType:
     return conv(schema)
 
 
+def single_value(text: Column) -> Column:
+    """Whether a text holds exactly one JSON value: Spark's parser ignores what follows the first."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_json_objects(df: DataFrame, text_col: str, schema: T.StructType,
                        parsed_col: str = "j", ok_col: str = "parsable") -> DataFrame:
     """Add ``parsed_col`` (struct of ``schema``) and ``ok_col`` (boolean).
@@ -44,7 +49,7 @@ def parse_json_objects(df: DataFrame, text_col: str, schema: T.StructType,
     parsed = F.from_json(strip_trailing_comma(text), sch,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     return (df.withColumn(parsed_col, parsed)
-              .withColumn(ok_col, F.coalesce(text.rlike(ONE_OBJECT) & F.col(f"{parsed_col}.{CORRUPT}").isNull(),
+              .withColumn(ok_col, F.coalesce(text.rlike(ONE_OBJECT) & single_value(strip_trailing_comma(text)) & F.col(f"{parsed_col}.{CORRUPT}").isNull(),
                                              F.lit(False))))
 
 

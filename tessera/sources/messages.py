@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.json_lines import ONE_OBJECT
+from tessera.sources.json_lines import ONE_OBJECT, single_value
 
 # Fields of a card transaction message, in the order producers send them.
 CARD_MESSAGE_FIELDS = ["cc_num", "first", "last", "trans_num", "trans_time", "category",
@@ -39,7 +39,7 @@ def decode_json_values(records: DataFrame, schema: T.StructType, out: str = "m")
     sch = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(F.col("value"), sch, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     return (records.withColumn(out, parsed)
-            .where(F.col("value").rlike(ONE_OBJECT) & F.col(f"{out}.{CORRUPT}").isNull()))
+            .where(F.col("value").rlike(ONE_OBJECT) & single_value(F.col("value")) & F.col(f"{out}.{CORRUPT}").isNull()))
 
 
 def decoded_card_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:

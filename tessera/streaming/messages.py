@@ -2,9 +2,8 @@
 
 The stored ``messages`` table is replayed as a file stream; on a cluster the same
 transforms take ``spark.readStream.format("kafka")`` records, whose envelope has
-the same columns.  A record stored twice keeps its (topic, partition, offset)
-and broker time, so duplicates are dropped by a watermarked de-duplication whose
-state is released once the watermark passes.
+the same columns.  A record stored twice keeps its (topic, partition, offset), by
+which duplicates are dropped however late they arrive.
 """
 
 from __future__ import annotations
@@ -20,22 +19,18 @@ from tessera.sources.messages import decode_json_values, CARD_MESSAGE_SCHEMA, CA
 from tessera.sources.tables import read_table, stream_table
 from tessera.streaming.runner import run_append, run_keyed_updates
 
-# How far behind the newest broker time a record may arrive and still be de-duplicated.
-DEDUP_DELAY = "1 hour"
-
-
 def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_table(spark, data_dir, "messages", max_files_per_trigger)
 
 
-def dedupe_records(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per (topic, partition, offset) with bounded state.
+def dedupe_records(stream: DataFrame, topic: str | None = None) -> DataFrame:
+    """One row per (topic, partition, offset), of one topic if named.
 
-    Copies share their broker time, so the watermark only has to cover how far one
-    partition may lag the newest record seen; records later than ``delay`` are
-    dropped by the watermark, so choose it above the sources' lag.
+    No watermark: a record counts once no matter how late it arrives.  State holds one
+    key per record of the topic.
     """
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    records = stream if topic is None else stream.where(F.col("topic") == topic)
+    return records.dropDuplicates(["topic", "partition", "offset"])
 
 
 def decode_card_stream(records: DataFrame) -> DataFrame:
@@ -69,7 +64,7 @@ def price_gain(records: DataFrame) -> DataFrame:
 
 def stream_price_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_price_gain")
-    s = price_gain(dedupe_records(messages_stream(spark, data_dir)))
+    s = price_gain(dedupe_records(messages_stream(spark, data_dir), "quotes"))
     run_append(s, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
@@ -85,20 +80,20 @@ def card_static_join(records: DataFrame, holders: DataFrame) -> DataFrame:
 
 def stream_card_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_card_static_join")
-    s = card_static_join(dedupe_records(messages_stream(spark, data_dir)), read_table(spark, data_dir, "card_holders"))
+    s = card_static_join(dedupe_records(messages_stream(spark, data_dir), "card_tx"), read_table(spark, data_dir, "card_holders"))
     run_append(s, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
-def resumable_card_decode(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def resumable_card_decode(records: DataFrame) -> DataFrame:
     """The columns written by the restartable card decoder."""
-    d = decode_card_stream(dedupe_records(records, delay))
+    d = decode_card_stream(dedupe_records(records, "card_tx"))
     return d.select("partition", "offset", "cc_num", "trans_num", "trans_time",
                     F.col("amt").try_cast("double").alias("amt"))
 
 
 def run_until_marker(df: DataFrame, sink: str | None, checkpoint: str, marker: str, trigger: str = "1 second",
-                     poll_seconds: float = 0.2, timeout_seconds: float = 600.0, foreach_batch=None) -> bool:
+                     poll_seconds: float = 0.2, foreach_batch=None) -> bool:
     """Run the stream until a stop marker file appears or the input is drained.
 
     Rows are appended to the Parquet ``sink``, or handed to ``foreach_batch``
@@ -106,19 +101,17 @@ def run_until_marker(df: DataFrame, sink: str | None, checkpoint: str, marker: s
     shows up; the sink's commit log and the checkpoint make a later restart
     continue exactly where it stopped.  Returns True if the marker stopped it.
     """
-    import os
     import time
-    from tessera.session import local_path
+    from tessera.session import path_exists
     w = df.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
     if foreach_batch is not None:
         q = w.foreachBatch(foreach_batch).start()
     else:
         q = w.format("parquet").outputMode("append").start(sink)
-    start = time.time()
     stopped = False
     try:
-        while q.isActive and time.time() - start < timeout_seconds:
-            if os.path.exists(local_path(marker)):
+        while q.isActive:
+            if path_exists(df.sparkSession, marker):
                 stopped = True
                 break
             st = q.status
@@ -226,7 +219,7 @@ def stream_account_state(spark: SparkSession, data_dir: str, checkpoint: str | N
     """
     from tessera.plans.accounts import parse_transaction_log
     run = run_folder(spark, "stream_account_state")
-    recs = dedupe_records(messages_stream(spark, data_dir)).where(F.col("topic") == "account_tx")
+    recs = dedupe_records(messages_stream(spark, data_dir), "account_tx")
     valid = parse_transaction_log(recs).where(F.col("reason").isNull())
     windows_now = run_keyed_updates(account_window_totals(valid), ["account", "window_start"],
                                     sink or f"{run}/out", checkpoint or f"{run}/checkpoint")
@@ -238,7 +231,7 @@ def stream_account_state_pandas(spark: SparkSession, data_dir: str, checkpoint:
     """The same final state kept by a custom per-account state function (``applyInPandasWithState``)."""
     from tessera.plans.accounts import parse_transaction_log
     run = run_folder(spark, "stream_account_state_pandas")
-    recs = dedupe_records(messages_stream(spark, data_dir)).where(F.col("topic") == "account_tx")
+    recs = dedupe_records(messages_stream(spark, data_dir), "account_tx")
     valid = parse_transaction_log(recs).where(F.col("reason").isNull())
     s = account_state(valid)
     out = run_keyed_updates(s, ["account"], sink or f"{run}/out", checkpoint or f"{run}/checkpoint")
@@ -263,17 +256,15 @@ def stream_spend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- change-feed replication -----------------------------------------------------------------
 
-def stream_title_inserts(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
+def stream_title_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the new image of every INSERT change record into a typed table, as a stream.
 
-    Re-delivered records are dropped by a watermarked de-duplication on event id;
-    other events are ignored.  Returns the target table's content.
+    Re-delivered records are dropped by event id, however late; other events are ignored.  Returns the target table's content.
     """
     from tessera.plans.titles import IMAGE_SCHEMA, unwrap_attribute_items
     run = run_folder(spark, "stream_title_inserts")
     changes = stream_table(spark, data_dir, "title_changes")
-    ins = (changes.withWatermark("approx_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
-           .where(F.col("event_name") == "INSERT")
+    ins = (changes.where(F.col("event_name") == "INSERT").dropDuplicates(["event_id"])
            .select("event_id", F.from_json("new_image", IMAGE_SCHEMA).alias("new")))
     run_append(ins.select("event_id", *unwrap_attribute_items(F.col("new"))), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
