@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tessera.session import run_folder
 
 
-def short_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
-    """Hand Python at most ``rows`` texts of ``docs`` at a time, since texts can be long.  Returns ``docs``."""
+def short_batches(docs: DataFrame, rows: int = 1000, size: str = "4m") -> DataFrame:
+    """Hand Python at most ``rows`` texts of ``docs`` and about ``size`` bytes at a time, since texts can be long.
+
+    A text longer than ``size`` arrives whole, in a batch of its own.  Returns ``docs``.
+    """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
     return docs
 
 
