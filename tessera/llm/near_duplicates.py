@@ -157,14 +157,17 @@ def _plausible(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFr
     return pairs.join(left, "a").join(right, "b").where(most_shared("sa", "sb") >= needed).select("a", "b")
 
 
+def _sent_if_few(classes: DataFrame) -> DataFrame:
+    """Send a short table of classes to all tasks, so that a join with it moves no other rows."""
+    return F.broadcast(classes) if classes.count() <= SENT_CLASSES else classes
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """The pairs (a, b) of classes whose sets reach the threshold, computed on the whole sets."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     one_each = (texts.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("k"))
                 .select("k.doc_id", "k.text_key"))
-    one_each = saved(one_each, "candidate-texts")
-    if one_each.count() <= SENT_CLASSES:
-        one_each = F.broadcast(one_each)
+    one_each = _sent_if_few(saved(one_each, "candidate-texts"))
     same = docs["doc_id"].eqNullSafe(one_each["doc_id"]) & docs["text_key"].eqNullSafe(one_each["text_key"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     to_hub = saved(_plausible(to_hub, sketched, threshold), "hub-pairs")
     links = _verified(to_hub, docs, texts, shingle_words, threshold)
     links = saved(links, "links")
-    roots = connected_components(spark, links)
+    roots = _sent_if_few(connected_components(spark, links))
 
     placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     spread = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
@@ -232,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     across = saved(_plausible(across, sketched, threshold), "other-pairs")
     if not across.isEmpty():
         links = saved(links.union(_verified(across, docs, texts, shingle_words, threshold)), "links")
-        roots = connected_components(spark, links)
+        roots = _sent_if_few(connected_components(spark, links))
 
     classes = texts.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     classes = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
