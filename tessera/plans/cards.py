@@ -14,13 +14,10 @@ from pyspark.sql.window import Window
 from tessera.functions.dates import age_in_years, date_and_time
 from tessera.functions.geo import haversine_km
 from tessera.operators import aggregates, windows
-from tessera.operators.joins import bounded_broadcast
 from tessera.sources.messages import decoded_card_messages, offset_range, typed_card_messages, distinct_records
 from tessera.sources.tables import read_table
 
 AS_OF = "2026-04-01"
-# Card holders are one row per card; above this many they are joined by shuffle.
-MAX_HOLDERS_BROADCAST = 5_000_000
 SCORED_KEY = ["cc_num", "trans_time"]
 ENRICHED_COLUMNS = ["cc_num", "trans_time", "trans_num", "category", "merchant", "amt", "merch_lat",
                     "merch_long", "distance", "age", "is_fraud"]
@@ -38,8 +35,6 @@ def enrich(tx: DataFrame, holders: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """
     h = holders.select(F.col("cc_num").alias("_h_cc"), F.col("lat").alias("_h_lat"),
                        F.col("long").alias("_h_long"), F.col("dob").alias("_h_dob"))
-    if not tx.isStreaming:
-        h = bounded_broadcast(h, MAX_HOLDERS_BROADCAST)
     j = tx.join(h, tx["cc_num"] == h["_h_cc"], "inner")
     return (j.withColumn("age", age_in_years("_h_dob", as_of))
             .withColumn("distance", F.round(haversine_km("_h_lat", "_h_long", "merch_lat", "merch_long"), 2))
