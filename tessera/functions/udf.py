@@ -25,6 +25,10 @@ def apply_function(df: DataFrame, name: str, cols: list[str], out: str) -> DataF
     return df.withColumn(out, F.call_function(name, *[F.col(c) for c in cols]))
 
 
+# Most tokens handed back to Spark at a time.
+TOKENS_PER_BATCH = 100_000
+
+
 def tokenize_corpus(df: DataFrame, id_col: str, text_col: str, tokenizer: Callable[[str], list[str]],
                     tagger: Callable[[list[str]], list[str]] | None = None) -> DataFrame:
     """One row per token of each text, produced by the caller's Python tokenizer (and optional tagger).
@@ -32,16 +36,22 @@ def tokenize_corpus(df: DataFrame, id_col: str, text_col: str, tokenizer: Callab
     Runs with ``mapInPandas`` over Arrow batches on the executors; texts are
     never gathered anywhere.
     """
+    def frame(rows):
+        return pd.DataFrame(rows, columns=[id_col, "position", "token", "tag"])
+
     def run(batches):
         for pdf in batches:
             rows = []
             for doc, text in zip(pdf[id_col], pdf[text_col]):
-                if text is None:
-                    continue
-                toks = tokenizer(text)
+                toks = tokenizer(text) if text is not None else []
                 tags = tagger(toks) if tagger else [None] * len(toks)
-                rows.extend((doc, i, t, g) for i, (t, g) in enumerate(zip(toks, tags)))
-            yield pd.DataFrame(rows, columns=[id_col, "position", "token", "tag"])
+                for i, (token, tag) in enumerate(zip(toks, tags)):
+                    rows.append((doc, i, token, tag))
+                    if len(rows) == TOKENS_PER_BATCH:
+                        yield frame(rows)
+                        rows = []
+            if rows:
+                yield frame(rows)
 
     id_type = df.schema[id_col].dataType.simpleString()
     return df.select(id_col, text_col).mapInPandas(

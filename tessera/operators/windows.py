@@ -226,6 +226,28 @@ def neighbours(df: DataFrame, keys: list[str], order: list[Column], col: str,
     return out.drop(POS)
 
 
+def fill_forward(df: DataFrame, keys: list[str], order: list[Column], value: str,
+                 hot_key_rows: int | None = None) -> DataFrame:
+    """Replace ``value`` by the last non-null value up to each row in the key's order.
+
+    For a hot key each range fills its own rows, and rows before a range's first
+    value take the last value of an earlier range.
+    """
+    if not _has_hot_key(df, keys, hot_key_rows):
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(value, F.last(value, ignorenulls=True).over(w))
+    ranged = ranged_chunks(df, keys, order)
+    ends = ranged.groupBy(*keys, "_pid").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_mid"))).alias("_end"))
+    prior = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = ends.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_pid").alias("_k_pid"),
+                         F.last("_end", ignorenulls=True).over(prior).alias("_carried"))
+    within = Window.partitionBy(*keys, "_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (_join_chunks(ranged, chunks, keys)
+            .withColumn(value, F.coalesce(F.last(value, ignorenulls=True).over(within), F.col("_carried")))
+            .drop("_mid", "_pid", "_carried"))
+
+
 def sliding_mean(df: DataFrame, order: list[Column], value: str, n: int = 3,
                  start_col: str = "start_seq", key_col: str | None = None, out: str = "mean",
                  hot_key_rows: int | None = None) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from tessera.functions.dates import parse_month_day_year
 from tessera.operators import windows
+from tessera.operators.relational import union_all
+from tessera.session import run_folder
+from tessera.sources.files import write_and_read
 from tessera.sources.json_lines import canonical_keys, parse_json_objects
 from tessera.sources.tables import read_table
 
@@ -126,15 +129,18 @@ def account_path_choice(spark: SparkSession, data_dir: str) -> int:
     return 0 if biggest > windows.HOT_KEY_ROWS else sys.maxsize
 
 
-def account_rolling_average(spark: SparkSession, data_dir: str, preceding: int = 4) -> DataFrame:
+def rolling_transactions(clean: DataFrame, preceding: int = 4, hot_key_rows: int | None = None) -> DataFrame:
     """Mean amount of each cleaned row and up to ``preceding`` earlier rows of its account."""
-    clean = clean_account_transactions(spark, data_dir)
     out = windows.rolling_average(clean, ["account_number"], account_order(), "amount",
-                                  preceding=preceding, out="rolling_average",
-                                  hot_key_rows=account_path_choice(spark, data_dir))
+                                  preceding=preceding, out="rolling_average", hot_key_rows=hot_key_rows)
     return out.select("file", "line_no", "account_number", "date", "amount", "description", "rolling_average")
 
 
+def account_rolling_average(spark: SparkSession, data_dir: str, preceding: int = 4) -> DataFrame:
+    return rolling_transactions(clean_account_transactions(spark, data_dir), preceding,
+                                account_path_choice(spark, data_dir))
+
+
 def account_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum, mean and count of cleaned amounts per account, in account order."""
     clean = clean_account_transactions(spark, data_dir)
@@ -144,15 +150,14 @@ def account_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                       "running_sum", "running_mean", "running_count")
 
 
-def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-account statistics over every parsable line, before cleaning.
+def summarize_accounts(parsed: DataFrame) -> DataFrame:
+    """Per-account statistics of parsed lines.
 
     A plain grouped aggregate: Spark combines partial aggregates per task before
     the shuffle, so an account holding a large share of lines costs one small
     partial row per task, not a hot partition.  The description set is
     de-duplicated in the partial step too.
     """
-    parsed = parsable_account_lines(spark, data_dir)
     return (parsed.groupBy("account_number").agg(
         F.avg("amount").alias("average_transaction"),
         F.sum("amount").alias("total_transactions"),
@@ -164,19 +169,44 @@ def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ))
 
 
-def account_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (full name, account number) pairs over every parsable line."""
-    parsed = parsable_account_lines(spark, data_dir)
+def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account statistics over every parsable line, before cleaning."""
+    return summarize_accounts(parsable_account_lines(spark, data_dir))
+
+
+def distinct_holders(parsed: DataFrame) -> DataFrame:
+    """Distinct (full name, account number) pairs of parsed lines."""
     full = F.when(F.col("first_name").isNotNull() & F.col("last_name").isNotNull(),
                   F.concat_ws(" ", "first_name", "last_name"))
     return parsed.select(full.alias("full_name"), "account_number").distinct()
 
 
-def write_account_side_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the account summary and the holders as JSON files."""
-    account_summary(spark, data_dir).write.mode("overwrite").json(f"{out_dir}/summary")
-    account_holders(spark, data_dir).write.mode("overwrite").json(f"{out_dir}/holders")
-    return {"summary": f"{out_dir}/summary", "holders": f"{out_dir}/holders"}
+def account_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_holders(parsable_account_lines(spark, data_dir))
+
+
+def account_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the account batch once and report the records read back from each of its four outputs.
+
+    The lines are parsed once for all outputs, which replace earlier ones below
+    ``out_dir`` (a fresh run folder unless named): cleaned transactions with their
+    rolling average and the quarantine as Parquet, holders and summary as JSON.
+    """
+    out_dir = out_dir or run_folder(spark, "account_batch")
+    parsed = parse_account_lines(read_table(spark, data_dir, "account_txns", spread=True)).persist()
+    try:
+        good = parsed.where("parsable")
+        written = {
+            "transactions": write_and_read(rolling_transactions(clean_transactions(good)), f"{out_dir}/transactions"),
+            "quarantine": write_and_read(parsed.where(~F.col("parsable")).select("file", "line_no", "line"),
+                                         f"{out_dir}/quarantine"),
+            "holders": write_and_read(distinct_holders(good), f"{out_dir}/holders", "json"),
+            "summary": write_and_read(summarize_accounts(good), f"{out_dir}/summary", "json"),
+        }
+    finally:
+        parsed.unpersist()
+    return union_all([df.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("output"), "records")
+                      for name, df in written.items()])
 
 
 def account_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +296,6 @@ def describe_account_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     text in the run folder), so it sees every field any line carries.
     """
     from tessera.operators.nested import describe_schema_of
-    from tessera.session import run_folder
     from tessera.sources.json_lines import infer_json_schema, strip_trailing_comma
     lines = parse_account_lines(read_table(spark, data_dir, "account_txns", spread=True)).where("parsable")
     texts = lines.select(strip_trailing_comma(F.col("line")).alias("line"))

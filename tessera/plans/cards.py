@@ -14,6 +14,8 @@ from pyspark.sql.window import Window
 from tessera.functions.dates import age_in_years, date_and_time
 from tessera.functions.geo import haversine_km
 from tessera.operators import aggregates, windows
+from tessera.sources.files import read_delimited_export
+from tessera.sources.keyed import upsert_by_key
 from tessera.sources.messages import decoded_card_messages, offset_range, typed_card_messages, distinct_records
 from tessera.sources.tables import read_table
 
@@ -22,11 +24,25 @@ SCORED_KEY = ["cc_num", "trans_time"]
 ENRICHED_COLUMNS = ["cc_num", "trans_time", "trans_num", "category", "merchant", "amt", "merch_lat",
                     "merch_long", "distance", "age", "is_fraud"]
 
+CARD_HOLDER_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("cc_num", "first", "last", "gender", "street", "city", "state", "zip")]
+    + [T.StructField("lat", T.DoubleType()), T.StructField("long", T.DoubleType()),
+       T.StructField("job", T.StringType()), T.StructField("dob", T.TimestampType())])
+
 
 def card_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_holders")
 
 
+def import_card_holder_files(spark: SparkSession, path: str, target: str, batch_id: int = 0) -> DataFrame:
+    """Load comma-separated customer files into the customer table keyed on ``cc_num``; returns its content.
+
+    Each file begins with a header line.  Loading a batch again replaces it.
+    """
+    rows = read_delimited_export(spark, path, CARD_HOLDER_SCHEMA)
+    return upsert_by_key(spark, rows, target, ["cc_num"], batch_id).select(*CARD_HOLDER_SCHEMA.names)
+
+
 def enrich(tx: DataFrame, holders: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Inner join on card with age and home-to-merchant distance (km, 2 decimals, half-up).
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.ml.metrics import regression_metrics
 from tessera.operators.aggregates import column_stats, exact_percentiles, five_number_summary
+from tessera.sources.files import read_text_records
 from tessera.sources.tables import read_table
 
 SUMMARY_COLUMNS = ["price", "sqft_living", "sqft_lot", "bedrooms", "bathrooms"]
@@ -91,3 +93,17 @@ def split_column(df: DataFrame, test_share: float = 0.2, seed: int = 42, out: st
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     h = houses(spark, data_dir)
     return split_column(h).select("id", "date", "price", "split")
+
+
+HOUSE_SCHEMA = T.StructType([T.StructField(name, kind()) for name, kind in {
+    "id": T.LongType, "date": T.StringType, "price": T.DoubleType, "bedrooms": T.IntegerType,
+    "bathrooms": T.DoubleType, "sqft_living": T.IntegerType, "sqft_lot": T.IntegerType, "floors": T.DoubleType,
+    "waterfront": T.IntegerType, "view": T.IntegerType, "condition": T.IntegerType, "grade": T.IntegerType,
+    "sqft_above": T.IntegerType, "sqft_basement": T.IntegerType, "yr_built": T.IntegerType,
+    "yr_renovated": T.IntegerType, "zipcode": T.StringType, "lat": T.DoubleType, "long": T.DoubleType,
+    "sqft_living15": T.IntegerType, "sqft_lot15": T.IntegerType}.items()])
+
+
+def load_house_records(spark: SparkSession, path: str) -> DataFrame:
+    """Typed house sales from semicolon-separated text; headers and incomplete records drop."""
+    return read_text_records(spark, path, ";", HOUSE_SCHEMA)

@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import latest_by_key
+from tessera.operators.relational import union_all
+from tessera.operators.windows import fill_forward
+from tessera.session import run_folder
+from tessera.sources.files import export_delimited, read_delimited_export, write_files
 from tessera.sources.tables import read_table
 
 # Message types and the fewest fields each needs to be accepted.
@@ -120,25 +124,85 @@ def market_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_quotes(read_table(spark, data_dir, "market_feed", spread=True))
 
 
-# How a null is written in delimited exports, so that an empty text stays distinct from a null.
-NULL_TEXT = "\\N"
+def exported_feed(lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Export halts, price bands and quotes as delimited text per trade date; returns what the files hold, by type.
 
+    Each call covers all trade dates of ``lines`` and replaces the earlier exports.
+    """
+    spark = lines.sparkSession
+    out = {}
+    for msgtype, (name, job) in EXPORTS.items():
+        rows = job(lines)
+        export_delimited(rows, f"{out_dir}/{name}", partition_by=["trd_date"])
+        out[msgtype] = read_delimited_export(spark, f"{out_dir}/{name}", rows.schema)
+    return out
 
-def export_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> str:
-    """Write a result as delimited text with a header; fields holding the separator are quoted,
-    empty texts are written as ``""`` and nulls as ``\\N``."""
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("sep", sep).option("quote", '"')
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", NULL_TEXT).csv(path))
-    return path
 
+# Folder and job of each exported message type.
+EXPORTS = {"1013": ("halts", halts), "1041": ("price_bands", price_bands), "1017": ("quotes", best_quotes)}
 
-def read_delimited_export(spark, path: str, schema, sep: str = ",") -> DataFrame:
-    """Read back a file written by :func:`export_delimited` with the same quoting rules."""
-    return (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", NULL_TEXT).option("multiLine", True).schema(schema).csv(path))
+
+def market_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole feed batch and account for every line of a known type.
+
+    Writes the three exports and the rejected lines below ``out_dir`` (a fresh run
+    folder unless named).  Per trade date and type: accepted and rejected lines,
+    accepted lines superseded by a later one of the same symbol and vendor time,
+    and the records read back from the export.
+    """
+    out_dir = out_dir or run_folder(spark, "market_batch")
+    lines = read_table(spark, data_dir, "market_feed", spread=True)
+    write_files(rejected_feed_lines(spark, data_dir), f"{out_dir}/rejects")
+    exports = exported_feed(lines, out_dir)
+    known = parse_feed(lines).where(F.col("msgtype").isNotNull())
+    per_key = known.groupBy("trd_date", "msgtype", field(F.col("parts"), 5).alias("symbol"),
+                            field(F.col("parts"), 4).alias("vendortime")).agg(
+        F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+    counts = per_key.groupBy("trd_date", "msgtype").agg(
+        F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"),
+        F.sum(F.greatest(F.col("accepted") - 1, F.lit(0))).alias("superseded"))
+    exported = union_all([df.groupBy("trd_date").agg(F.count(F.lit(1)).alias("exported"))
+                          .select(F.col("trd_date").alias("_date"), F.lit(t).alias("_type"), "exported")
+                          for t, df in exports.items()])
+    on = counts["trd_date"].eqNullSafe(exported["_date"]) & (counts["msgtype"] == exported["_type"])
+    return counts.join(exported, on, "left").select(
+        "trd_date", "msgtype", "accepted", "rejected", "superseded",
+        F.coalesce("exported", F.lit(0)).alias("exported"))
+
+
+def _decimal(text: Column) -> Column:
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), text.try_cast("double"))
+
+
+def quotes_against_bands(lines: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+    """Each quote beside the price band in force for its symbol, and whether it lies outside.
+
+    Quotes and bands form one sequence per trade date and symbol, ordered by time;
+    every quote takes the last band before it.  A band in force since the quote's
+    own time counts, and of several such bands the one with the latest vendor time.
+    """
+    parts = F.col("parts")
+    quotes = _last_per_key(lines, "1017", {"bid": _decimal(field(parts, 9)), "offer": _decimal(field(parts, 11))})
+    bands = price_bands(lines).select(
+        "trd_date", "symbol", "vendortime", "effectivetime",
+        F.struct(_decimal(F.col("limitdown")).alias("down"), _decimal(F.col("limitup")).alias("up")).alias("band"))
+    bands = bands.where(F.col("effectivetime").rlike(r"^[0-9]{9}\z")
+                        & F.col("band.down").isNotNull() & F.col("band.up").isNotNull())
+    events = union_all([
+        bands.withColumn("is_quote", F.lit(False)).withColumnRenamed("effectivetime", "time"),
+        quotes.select("trd_date", "symbol", "vendortime", "bid", "offer", F.col("vendortime").alias("time"),
+                      F.lit(True).alias("is_quote"))], allow_missing=True)
+    order = [F.col("time").asc(), F.col("is_quote").asc(), F.col("vendortime").asc()]
+    filled = fill_forward(events, ["trd_date", "symbol"], order, "band", hot_key_rows)
+    outside = F.coalesce(F.col("bid") < F.col("band.down"), F.lit(False)) \
+        | F.coalesce(F.col("offer") > F.col("band.up"), F.lit(False))
+    return filled.where("is_quote").select(
+        "trd_date", "symbol", "vendortime", "bid", "offer", F.col("band.down").alias("limit_down"),
+        F.col("band.up").alias("limit_up"), F.when(F.col("band").isNotNull(), outside).alias("outside"))
+
+
+def check_quotes_against_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quotes_against_bands(read_table(spark, data_dir, "market_feed", spread=True))
 
 
 # FIX tags: the required ones and the integer-valued ones.

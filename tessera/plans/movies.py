@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import pivot_with_default
+from tessera.operators.joins import join_pairs
 from tessera.sources.tables import read_table
 
 
@@ -37,3 +38,9 @@ def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     g = F.split("genres", r"\|", -1)
     return m.select("movie_id", F.size(g).alias("n_genres"), F.array_contains(g, "Drama").alias("is_drama"),
                     F.sort_array(g, asc=False).alias("genres_desc"))
+
+
+def pair_ratings_with_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating of a catalogued movie beside the movie, both as whole records for nested storage."""
+    return join_pairs(read_table(spark, data_dir, "movie_ratings"), read_table(spark, data_dir, "movies"),
+                      "movie_id", "movie_id", "rating", "movie")

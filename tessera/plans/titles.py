@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.aggregates import latest_by_key
 from tessera.operators.nested import flatten
+from tessera.session import path_exists
 from tessera.sources.tables import read_table
 
 
@@ -55,8 +56,10 @@ def replicate_title_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_replicated_inserts(spark: SparkSession, data_dir: str, target: str) -> str:
-    """Append the inserts to the target table in change order; re-delivered records are written once."""
+    """Append the inserts to the target table in change order; an insert the table already holds is not written again."""
     c = change_records(spark, data_dir).where(F.col("event_name") == "INSERT")
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        c = c.join(spark.read.parquet(target).select("event_id"), "event_id", "left_anti")
     c.select("seq", "event_id", *unwrap_attribute_items(F.col("new"))).orderBy("seq") \
         .drop("seq").write.mode("append").parquet(target)
     return target

@@ -20,19 +20,44 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str |
 
 
 def read_text_records(spark: SparkSession, path: str, sep: str, schema: T.StructType) -> DataFrame:
-    """Split text lines into typed fields; quotes are stripped, header lines and lines that fail to convert drop.
+    """Split text lines into typed fields; double quotes are removed, headers and incomplete lines drop.
 
-    A line is kept only when it has exactly the schema's field count and every
-    field converts to its declared type.
+    A line is kept only when it has exactly the schema's field count, no field is
+    empty (a quoted empty text counts as a value), every field converts to its
+    declared type, and the line is not the list of column names.
     """
     lines = spark.read.text(path)
     parts = F.split(F.col("value"), re.escape(sep), -1)
-    fields = [F.regexp_replace(F.trim(F.get(parts, i)), r'^"|"$', "") for i in range(len(schema.fields))]
-    typed = [f.try_cast(s.dataType).alias(s.name) for f, s in zip(fields, schema.fields)]
+    raw = [F.get(parts, i) for i in range(len(schema.fields))]
+    fields = [F.replace(r, F.lit('"'), F.lit("")) for r in raw]
     ok = F.size(parts) == len(schema.fields)
-    for f, s in zip(fields, schema.fields):
-        ok = ok & (f.isNull() | (f == "") | f.try_cast(s.dataType).isNotNull())
-    return lines.where(ok).select(*typed)
+    for r, f, s in zip(raw, fields, schema.fields):
+        ok = ok & (r != "") & f.try_cast(s.dataType).isNotNull()
+    header = [f.name for f in schema.fields]
+    is_header = F.concat_ws("\n", *fields) == "\n".join(header)
+    return (lines.where(ok & ~is_header)
+            .select(*[f.try_cast(s.dataType).alias(s.name) for f, s in zip(fields, schema.fields)]))
+
+
+# Quoting shared by delimited exports and their readers: a null is an empty field, an empty text is "".
+# Reading takes the NUL character as the null marker, so that the two stay distinct.
+DELIMITED = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def export_delimited(df: DataFrame, path: str, sep: str = ",", partition_by: list[str] | None = None) -> str:
+    """Write delimited text with a header in each file, replacing earlier output; texts come back unchanged."""
+    w = df.write.mode("overwrite").options(**DELIMITED).option("sep", sep)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.csv(path)
+    return path
+
+
+def read_delimited_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Read files written by :func:`export_delimited` with their declared schema."""
+    return (spark.read.options(**DELIMITED).option("sep", sep).option("nullValue", "\u0000")
+            .option("multiLine", True).schema(schema).csv(path).select(*schema.names))
 
 
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: T.StructType | None = None) -> DataFrame:
@@ -114,6 +139,12 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+def write_and_read(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
+    """Write a result, replacing earlier output, and return what the files now hold."""
+    write_files(df, path, fmt, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
+
+
 def write_table(df: DataFrame, name: str, mode: str = "append", path: str | None = None) -> str:
     """Append to, or replace, a catalog table (optionally stored at ``path``)."""
     w = df.write.mode(mode)
