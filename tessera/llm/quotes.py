@@ -19,20 +19,22 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"[ \t]", ""))
 
 
-def passages(text: Column) -> Column:
-    """Runs of lines of one quote level: array of (level, text without marks), in order.
+def with_passages(messages: DataFrame) -> DataFrame:
+    """Add ``_parts``: the runs of lines of one quote level in ``text``, as (level, text without marks), in order.
 
-    Lines without content neither end nor start a passage.
+    Lines without content neither end nor start a passage; a null text has no passages.  Lines and
+    starts are columns of their own, because a lambda would work them out again for each element.
     """
-    lines = F.transform(F.split(text, "\n", -1), lambda line: F.struct(
+    lines = F.transform(F.split("text", "\n", -1), lambda line: F.struct(
         quote_level(line).alias("level"), F.trim(F.regexp_replace(line, _MARKS + "[ \t]?", "")).alias("text")))
-    lines = F.filter(lines, lambda x: x["text"] != "")
-    starts = F.filter(F.transform(lines, lambda x, i: F.when(
-        (i == 0) | (x["level"] != F.get(lines, i - 1)["level"]), i)), lambda i: i.isNotNull())
-    return F.transform(starts, lambda start, k: F.struct(
-        F.get(lines, start)["level"].alias("level"),
-        F.array_join(F.transform(F.slice(lines, start + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - start),
-                                 lambda x: x["text"]), "\n").alias("text")))
+    messages = messages.withColumn("_lines", F.filter(lines, lambda x: x["text"] != ""))
+    messages = messages.withColumn("_starts", F.filter(F.transform("_lines", lambda x, i: F.when(
+        (i == 0) | (x["level"] != F.get("_lines", i - 1)["level"]), i)), lambda i: i.isNotNull()))
+    parts = F.transform("_starts", lambda start, k: F.struct(
+        F.get("_lines", start)["level"].alias("level"),
+        F.array_join(F.slice(F.col("_lines.text"), start + 1, F.coalesce(F.get("_starts", k + 1), F.size("_lines")) - start),
+                     "\n").alias("text")))
+    return messages.withColumn("_parts", F.coalesce(parts, F.array())).drop("_lines", "_starts")
 
 
 def _key(text: Column) -> Column:
@@ -55,7 +57,7 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     Rows that repeat a message_id each keep their text and share the links of the first text.
     """
     messages = messages.drop("parent_id", "conversation_id", "turn", "own_text")
-    split = messages.withColumn("_parts", F.coalesce(passages(F.col("text")), F.array()))
+    split = with_passages(messages)
     own = F.array_join(F.transform(F.filter("_parts", lambda p: p["level"] == 0), lambda p: p["text"]), "\n")
     split = split.withColumn("own_text", own)
     known = split.where("message_id is not null")
