@@ -188,11 +188,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
                           frequent_share: float = 1 / 2000) -> DataFrame:
     """Link texts whose sets of lower-cased word shingles have a Jaccard similarity of ``threshold`` or more.
 
-    Returns doc_id, text_key (hash of the text, which tells rows of one doc_id apart), n_shingles and
-    component_id, the smallest doc_id that links reach.  One row per input row.
+    Returns doc_id, text_key (hash of the text, which tells rows of one doc_id apart), n_shingles,
+    component_id, the smallest doc_id that links reach, and root.  One row per input row.  Components
+    can share a component_id, if doc_ids are missing or repeat; root is different for each component.
 
     A text of fewer words than a shingle is one shingle.  Null and empty texts have none, link with
-    nothing and are their own component.  Rows without doc_id take part; a component of only such
+    nothing and are their own component, with a null root.  Rows without doc_id take part; a component of only such
     rows has a null component_id.  ``frequent_share`` is the share of texts from which a shingle
     counts as frequent; it changes the work done and never the result.  The table of frequent
     shingles has at most (mean words of a text / frequent_share) entries, whatever the input's size.
@@ -240,23 +241,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     classes = texts.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     classes = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = classes.join(firsts, "root").select("node", "component_id")
+    classes = classes.join(firsts, "root").select("node", "root", "component_id")
     return texts.join(classes, "node", "left").select(
         "doc_id", "text_key", F.col("n").alias("n_shingles"),
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "root")
 
 
 def keep_one_of_each_group(docs: DataFrame, **options: float) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: the smallest doc_id of each component stays.
 
-    Texts without words all stay.  Where several rows share that doc_id, one of them stays; rows
-    without doc_id stay only if their whole component has none, and then one of them does.
+    Texts without words all stay.  Where several rows of a component share that doc_id, one of them
+    stays; rows without doc_id stay only if their whole component has none, and then one of them does.
     """
     groups = near_duplicate_groups(docs, **options)
     last = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    whole = groups.where("n_shingles > 0")
-    kept = whole.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min(last).alias("k")).select("k.doc_id", "k.text_key").withColumn("kept", F.lit(True))
+    kept = groups.where("n_shingles > 0").groupBy("root").agg(F.min(last).alias("k")).select("k.doc_id", "k.text_key")
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
     wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     same = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed["text_key"] == kept["text_key"])

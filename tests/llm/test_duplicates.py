@@ -74,6 +74,15 @@ def test_one_of_each_group_stays(spark, odd, odd_rows, empty):
     assert keep_one_of_each_group(empty).count() == 0
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, 30) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1].upper()), (7, texts[2]), (7, texts[3]), (None, texts[4]), (8, texts[4])]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.lower() for r in kept) == sorted(texts)
+    assert [r.doc_id for r in kept if r.text == texts[4]] == [8]
+
+
 def _repeated(rows: list[tuple], least: int) -> dict[int, list[int]]:
     """Every block of lines with enough words, and where it occurs first."""
     places: dict[tuple, list] = {}
