@@ -185,3 +185,17 @@ def test_quotes_link_replies(spark):
     assert links[1][:3] == (None, 1, 0) and links[5] == (None, 5, 0, "") and links[7][1] == 7 and links[8][:3] == (None, 8, 0)
     nothing = spark.createDataFrame([], "message_id long, text string")
     assert quotes.link_conversations(nothing).count() == 0
+
+
+def _parents(spark, rows):
+    found = quotes.link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert len(found) == len(rows)
+    return {r.message_id: r.parent_id for r in found}
+
+
+def test_parts_of_a_message_link_replies(spark):
+    # A made-up exchange.
+    rows = [(1, "Shall we meet?\nAt noon?\nBring the plan."), (2, "> At noon?\nBetter at one."), (3, "> Shall we meet?\nYes.\n> Bring the plan.\nIt is not ready."),
+            (4, "> > Shall we meet?\n> Yes.\n> > Bring the plan.\n> It is not ready.\nA pity."), (5, "> Shall we meet?\n> [...]\n> Bring the plan.\nWhich one?"),
+            (6, "> shall we meet? at noon?\n> bring the plan.\nI will."), (7, "Shall we meet?"), (8, "> Shall we meet?\nWho?")]
+    assert _parents(spark, rows) == {1: None, 2: 1, 3: 1, 4: 3, 5: 1, 6: 1, 7: None, 8: 7}
