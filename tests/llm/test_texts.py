@@ -199,3 +199,14 @@ def test_parts_of_a_message_link_replies(spark):
             (4, "> > Shall we meet?\n> Yes.\n> > Bring the plan.\n> It is not ready.\nA pity."), (5, "> Shall we meet?\n> [...]\n> Bring the plan.\nWhich one?"),
             (6, "> shall we meet? at noon?\n> bring the plan.\nI will."), (7, "Shall we meet?"), (8, "> Shall we meet?\nWho?")]
     assert _parents(spark, rows) == {1: None, 2: 1, 3: 1, 4: 3, 5: 1, 6: 1, 7: None, 8: 7}
+
+
+def test_deeper_quotes_tell_equal_texts_apart(spark):
+    # Made-up exchanges: in each, someone answers "Yes." and is answered.  The last two questions are one.
+    asked = [f"Is part {min(i, 28)} done?" for i in range(30)]
+    rows = [row for i, q in enumerate(asked) for row in (
+        (10 * i, q), (10 * i + 1, f"Yes.\n> {q}"), (10 * i + 2, f"Good {i}.\n> Yes.\n>> {q}"), (10 * i + 3, f"Fine {i}.\n> Yes."))]
+    found = _parents(spark, rows)
+    for i in range(30):
+        first = 10 * min(i, 28)
+        assert [found[10 * i + k] for k in range(4)] == [None, first, first + 1, 1]
