@@ -113,17 +113,17 @@ def score(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 def training_sample(labelled: DataFrame, per_language: int = 400) -> DataFrame:
-    """At most about ``per_language`` texts of each language, chosen by a hash of doc_id.
+    """At most about ``per_language`` different texts of each language, chosen by a hash of the text.
 
-    ``labelled`` has doc_id, text and lang.  The first pass reads two short columns and finds
-    each language's cut in hash order; only the second reads texts, and nothing is shuffled but
-    counts.
+    ``labelled`` has text and lang.  Repeated texts count once, so neither copies nor missing ids
+    enlarge the sample.  The first pass estimates each language's number of texts, which gives its
+    cut in hash order; only counts and the sample are shuffled.
     """
-    place = (F.xxhash64(F.col("doc_id")).bitwiseAND(F.lit((1 << 20) - 1)) / float(1 << 20)).alias("place")
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = saved(known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")), "language-shares")
-    return (known.withColumn("place", place).join(share, "lang").where("place < share")
-            .select("text", "lang"))
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
+    share = saved(known.groupBy("lang").agg(
+        (F.lit(float(per_language)) / F.approx_count_distinct(F.xxhash64("text"))).alias("share")), "language-shares")
+    place = F.xxhash64("text").bitwiseAND(F.lit((1 << 20) - 1)) / float(1 << 20)
+    return known.withColumn("place", place).join(share, "lang").where("place < share").select("text", "lang").distinct()
 
 
 def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:

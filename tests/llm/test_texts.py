@@ -37,6 +37,14 @@ def test_languages_of_new_texts(spark, odd, odd_rows, empty):
         language.train(empty)
 
 
+def test_training_sample_is_bounded_without_ids(spark):
+    rng = random.Random(10)
+    texts = [sentence(rng, 12) for _ in range(3000)]
+    rows = spark.createDataFrame([(None, t, "aa") for t in texts + texts[:1] * 3000], "doc_id long, text string, lang string")
+    found = [r.text for r in language.training_sample(rows, 400).collect()]
+    assert 300 < len(found) < 500 and len(found) == len(set(found))
+
+
 def test_toxicity_of_new_texts(spark, odd, odd_rows, empty):
     def texts(seed):
         rng = random.Random(seed)
