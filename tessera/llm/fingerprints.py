@@ -7,6 +7,8 @@ fingerprint keeps the syncmers with the smallest hashes, and where each stands i
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,8 +19,6 @@ from tessera.llm.words import mix, text_slices
 
 K, S = 16, 6
 ANCHORS = 128
-#: Two anchors match if their shift differs from the texts' usual shift by at most this many bytes.
-DRIFT = 64
 _ANCHOR_DIGITS = 16
 
 
@@ -64,7 +64,9 @@ def fingerprints(texts: pa.Array) -> list[str]:
 
 
 def alike(one: str | None, other: str | None) -> float:
-    """Share of two texts' anchors that match in hash and, up to a common shift, in place (0 to 1).
+    """Share of two texts' anchors that match in hash and keep their order (0 to 1).
+
+    Text inserted or deleted anywhere shifts what follows but leaves its order.
 
     Among the smallest hashes of both together, those that both have estimate the overlap.  Two empty
     texts are alike; an empty text and another are not.
@@ -82,11 +84,13 @@ def alike(one: str | None, other: str | None) -> float:
     _, i, j = np.intersect1d(ha, hb, assume_unique=True, return_indices=True)
     seen = ha[i] <= union[-1]
     low = np.uint64(0xFFFFFFFF)
-    shift = (a[i][seen] & low).astype(np.int64) - (b[j][seen] & low).astype(np.int64)
-    if not len(shift):
-        return 0.0
-    matched = np.count_nonzero(np.abs(shift - np.sort(shift)[len(shift) // 2]) <= DRIFT)
-    jaccard = matched / len(union)
+    order = np.argsort(a[i][seen] & low)
+    # ends[n] is the least place at which n + 1 matches in order can end.
+    ends: list[int] = []
+    for place in (b[j][seen] & low)[order].tolist():
+        n = bisect_left(ends, place)
+        ends[n:n + 1] = [place]
+    jaccard = len(ends) / len(union)
     return 2 * jaccard / (1 + jaccard)
 
 

@@ -112,6 +112,15 @@ def test_fingerprints_tell_edits_from_other_texts():
     assert fingerprints.alike("", None) == 1 and fingerprints.alike("", prints[0]) == 0
 
 
+def test_text_inserted_in_the_middle_keeps_copies_alike():
+    rng = random.Random(11)
+    for _ in range(10):
+        text, new = sentence(rng, 600), sentence(rng, 40)
+        middle = len(text) // 2
+        one, other = fingerprints.fingerprints(pa.array([text, text[:middle] + new + text[middle:]]))
+        assert fingerprints.alike(one, other) > 0.85
+
+
 def test_syncmers_depend_on_their_own_bytes_only():
     data = np.random.RandomState(1).randint(97, 123, 3000).astype(np.uint8)
     whole = set(zip(*(x.tolist() for x in fingerprints.syncmers(data))))
