@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import host_reputation, language, line_dedup, mixing, near_duplicates, packing, quality, toxicity
+from tessera.llm import (
+    host_reputation, language, line_dedup, middle, mixing, near_duplicates, packing, personal_data, quality, toxicity,
+)
 from tessera.sources.tables import read_table
 
 #: Which pages of which hosts are allowed or blocked whatever their reputation.
@@ -81,3 +83,24 @@ def filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return quality.judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each common kind, and where."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    common = ("email", "ip", "card", "phone")
+    spans = F.col("personal_data")
+    return found.select(
+        "doc_id",
+        *(F.expr(f"size(filter(personal_data, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in common),
+        F.sha2(personal_data.span_list(F.filter(spans, lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
+        personal_data.span_list(spans).alias("spans"))
+
+
+def documents_filled_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle, and digests of the result and of the text restored from it."""
+    changed = middle.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return changed.select(
+        "doc_id", F.col("fim.units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2("fim.text", 256).alias("output_sha256"),
+        F.sha2(middle.restore(F.col("fim.text"), F.col("fim.form")), 256).alias("restored_sha256"))
