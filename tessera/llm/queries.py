@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    host_reputation, language, line_dedup, middle, mixing, near_duplicates, packing, personal_data, quality, toxicity,
+    collocations, host_reputation, language, line_dedup, middle, mixing, near_duplicates, packing, personal_data, quality, toxicity,
 )
 from tessera.sources.tables import read_table
 
@@ -104,3 +104,8 @@ def documents_filled_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("fim.units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
         F.sha2("fim.text", 256).alias("output_sha256"),
         F.sha2(middle.restore(F.col("fim.text"), F.col("fim.form")), 256).alias("restored_sha256"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language of the documents."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
