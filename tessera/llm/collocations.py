@@ -30,7 +30,9 @@ LONGEST = 4
 #: Phrases in one trie, which takes about 60 bytes for each.
 TRIE_PHRASES = 1_000_000
 #: Bytes of text that are handled at once.
-SLICE = 1 << 22
+SLICE = 1 << 21
+#: Phrases whose counts travel as one row.
+BLOCK = 4096
 #: A filter has this many bits (16 MB), however many codes it holds.
 FILTER_BITS = 27
 DIGIT_BITS = 6
@@ -273,6 +275,17 @@ def build_trie(phrases: np.ndarray) -> Trie:
     return Trie(words, digits, moved_base, check, phrase)
 
 
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum of the counts of each block."""
+    total = {}
+    for batch in batches:
+        for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+    for block, counts in total.items():
+        met = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(met + block * BLOCK), pa.array(counts[met])], names=["number", "n"])
+
+
 def _exact_counts(texts: DataFrame, candidates: DataFrame, trie_phrases: int) -> DataFrame:
     """(id, n) for each candidate (id, keys), from one trie after another."""
     spark = texts.sparkSession
@@ -284,19 +297,23 @@ def _exact_counts(texts: DataFrame, candidates: DataFrame, trie_phrases: int) ->
         if not len(table):
             continue
         keys = np.stack([c.fill_null(0).to_numpy().view(np.uint64) for c in table.columns[1:]], axis=1)
-        sent = spark.sparkContext.broadcast((table.column(0).to_numpy(), build_trie(keys)))
+        sent = spark.sparkContext.broadcast(build_trie(keys))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            ids, trie = sent.value
-            total = np.zeros(len(ids), np.int64)
+            trie = sent.value
+            total = np.zeros(-(-int(trie.phrase.max() + 1) // BLOCK) * BLOCK, np.int64)
             for batch in batches:
                 for _, _, words in _slices(batch):
                     if len(words.key):
-                        total += trie.count(words)
-            met = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[met]), pa.array(total[met])], names=["id", "n"])
-
-        counts.append(saved(texts.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "phrase-counts"))
+                        found = trie.count(words)
+                        total[:len(found)] += found
+            blocks = total.reshape(-1, BLOCK)
+            met = np.flatnonzero(blocks.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(met), pa.array([blocks[i].tobytes() for i in met], pa.binary())], names=["block", "counts"])
+
+        summed = texts.mapInArrow(run, "block long, counts binary").repartition("block").mapInArrow(_add_blocks, "number long, n long")
+        ids = spark.createDataFrame(pa.table({"number": pa.array(np.arange(len(table))), "id": table.column(0)}))
+        counts.append(saved(summed.join(ids, "number").select("id", "n"), "phrase-counts"))
         sent.destroy()
     return reduce(DataFrame.union, counts) if counts else spark.createDataFrame([], "id long, n long")
 
