@@ -56,14 +56,3 @@ def tokenize_corpus(df: DataFrame, id_col: str, text_col: str, tokenizer: Callab
     id_type = df.schema[id_col].dataType.simpleString()
     return df.select(id_col, text_col).mapInPandas(
         run, f"{id_col} {id_type}, position int, token string, tag string")
-
-
-def json_responses_to_table(spark: SparkSession, responses: DataFrame, body_col: str, staging_dir: str) -> DataFrame:
-    """Turn fetched JSON response bodies into a table with an inferred schema (fetching is the caller's job).
-
-    The bodies are staged as text and inferred by Spark's JSON reader, so the
-    inference runs over every body on the executors.
-    """
-    from tessera.sources.json_lines import infer_json_schema
-    schema = infer_json_schema(spark, responses, body_col, staging_dir)
-    return responses.select(F.from_json(F.col(body_col), schema).alias("_r")).select("_r.*")

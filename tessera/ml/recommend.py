@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,6 +11,8 @@ from pyspark.sql.window import Window
 from tessera.ml.features import hash_split
 from tessera.operators.joins import bounded_broadcast
 from tessera.plans.movies import latest_movie_rating
+from tessera.session import run_folder
+from tessera.sources.files import write_files
 from tessera.sources.tables import read_table
 
 NUMBERING_GROUPS = 1024
@@ -67,20 +69,21 @@ def _with_titles(recs: DataFrame, spark: SparkSession, data_dir: str) -> DataFra
     return recs.join(movies, "movie_id", "left")
 
 
-def recommend_movies(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Each user's ``k`` best movies by predicted rating, ranked from 1, with titles."""
+def recommend_movies(spark: SparkSession, data_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Each user's ``k`` best movies by predicted rating, ranked from 1, with titles.
+
+    Each movie's ``k`` best users by the same model are written to ``out_dir`` (a run folder unless named).
+    """
     ratings = cleaned_ratings(spark, data_dir)
     model, mean = fit_explicit(ratings)
+    write_files(_best_users(model, mean, ratings, k), f"{out_dir or run_folder(spark, 'recommendations')}/best_users")
     recs = model.recommendForAllUsers(k).join(ratings.select("user", "user_id").distinct(), "user").select("user_id", F.posexplode("recommendations").alias("pos", "r"))
     recs = recs.select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
                        F.col("r.movie").alias("movie_id"), (F.col("r.rating") + F.lit(mean)).cast("float").alias("score"))
     return _with_titles(recs, spark, data_dir).select("user_id", "rank", "movie_id", "title", "score")
 
 
-def best_users_per_movie(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Each movie's ``k`` best users by predicted rating."""
-    ratings = cleaned_ratings(spark, data_dir)
-    model, mean = fit_explicit(ratings)
+def _best_users(model: ALSModel, mean: float, ratings: DataFrame, k: int) -> DataFrame:
     recs = model.recommendForAllItems(k).select(F.col("movie").alias("movie_id"),
                                                 F.posexplode("recommendations").alias("pos", "r"))
     recs = recs.withColumn("user", F.col("r.user")).join(ratings.select("user", "user_id").distinct(), "user")
@@ -88,6 +91,12 @@ def best_users_per_movie(spark: SparkSession, data_dir: str, k: int = 3) -> Data
                        (F.col("r.rating") + F.lit(mean)).cast("float").alias("score"))
 
 
+def best_users_per_movie(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each movie's ``k`` best users by predicted rating."""
+    ratings = cleaned_ratings(spark, data_dir)
+    return _best_users(*fit_explicit(ratings), ratings, k)
+
+
 def implicit_movie_preferences(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Implicit-feedback factorisation on how often each user rated each movie; top ``k`` per user."""
     r = read_table(spark, data_dir, "movie_ratings")

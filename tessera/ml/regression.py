@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.ml.metrics import regression_metrics
+from tessera.operators.relational import union_all
 from tessera.plans.houses import houses, split_column
+from tessera.session import run_folder
+from tessera.sources.files import write_files
 
 HOUSE_FEATURES = ["sqft_living", "sqft_lot", "bedrooms", "bathrooms", "floors", "waterfront", "view", "condition",
                   "grade", "sqft_above", "sqft_basement", "yr_built", "yr_renovated", "lat", "long"]
@@ -43,22 +46,28 @@ def boosted_estimator():
                         lossType="squared")
 
 
-def house_price_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_and_score(spark, data_dir, linear_estimator())[0]
+ESTIMATORS = {"linear": linear_estimator, "tree": tree_estimator, "boosted": boosted_estimator}
 
 
-def house_price_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_and_score(spark, data_dir, tree_estimator())[0]
+def score_house_prices(spark: SparkSession, data_dir: str, model: str, out_dir: str | None = None) -> DataFrame:
+    """Predictions for the test split; their rmse, mae and r2 are written as JSON to ``out_dir`` (a run folder unless named)."""
+    predicted, metrics = _fit_and_score(spark, data_dir, ESTIMATORS[model]())
+    write_files(metrics, f"{out_dir or run_folder(spark, f'house_price_{model}')}/metrics", "json")
+    return predicted
 
 
-def house_price_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_and_score(spark, data_dir, boosted_estimator())[0]
+def house_price_linear(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return score_house_prices(spark, data_dir, "linear", out_dir)
+
+
+def house_price_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return score_house_prices(spark, data_dir, "tree", out_dir)
+
+
+def house_price_boosted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return score_house_prices(spark, data_dir, "boosted", out_dir)
 
 
 def house_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split regression metrics of the three house models, one row per model."""
-    out = None
-    for name, est in (("linear", linear_estimator()), ("tree", tree_estimator()), ("boosted", boosted_estimator())):
-        m = _fit_and_score(spark, data_dir, est)[1].withColumn("model", F.lit(name))
-        out = m if out is None else out.unionByName(m)
-    return out
+    return union_all([_fit_and_score(spark, data_dir, estimator())[1].withColumn("model", F.lit(name)) for name, estimator in ESTIMATORS.items()])

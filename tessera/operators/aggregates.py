@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.operators.joins import bounded_broadcast
-from tessera.operators.windows import POS, with_position
+from tessera.operators.windows import has_hot_key, running_totals
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list[str], cols: list[str] | None = None) -> DataFrame:
@@ -52,35 +51,39 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     return cut.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                      hot_key_rows: int | None = None) -> DataFrame:
     """Linearly interpolated percentiles per key at position (n - 1) * p of the sorted values.
 
-    Null and NaN values are ignored.  Values are numbered within their key by a
-    range-partitioned sort, so only the two neighbours of each wanted position
-    are picked out; no group's values are ever gathered in one place.
+    Null and NaN values are ignored; a key without other values has null percentiles.
+    Equal values are counted before anything is sorted, so a frequent value is one
+    row.  Running counts over the distinct values then tell which of them covers each
+    wanted position.
     """
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    pos = with_position(v, keys, [F.col("_v").asc()])
-    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    c = bounded_broadcast(counts.select(*[F.col(k).alias(f"_c_{k}") for k in keys], "_n"))
-    cond = reduce(lambda a, b: a & b, [pos[k].eqNullSafe(c[f"_c_{k}"]) for k in keys], F.lit(True))
-    j = pos.join(c, cond).drop(*[f"_c_{k}" for k in keys])
+    v = F.col(value).cast("double")
+    counted = (df.select(*keys, F.when(~F.isnan(v), v).alias("_v")).groupBy(*keys, "_v")
+               .agg(F.count("_v").alias("_c")))
+    order = [F.col("_v").asc_nulls_first()]
+    if has_hot_key(counted, keys, hot_key_rows):
+        run = running_totals(counted, keys, order, "_c", prefix="_r_", hot_key_rows=0)
+        totals = counted.groupBy(*[F.col(k).alias(f"_t_{k}") for k in keys]).agg(F.sum("_c").alias("_n"))
+        same = reduce(lambda a, b: a & b, [run[k].eqNullSafe(totals[f"_t_{k}"]) for k in keys], F.lit(True))
+        run = run.join(totals, same)
+    else:
+        w = Window.partitionBy(*keys)
+        run = counted.withColumn("_n", F.sum("_c").over(w)).withColumn(
+            "_r_sum", F.sum("_c").over(w.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    def at(position: Column) -> Column:
+        """The value at a position from 0."""
+        return F.max(F.when((position < F.col("_r_sum")) & (position >= F.col("_r_sum") - F.col("_c")), F.col("_v")))
 
-    def lo(p):
-        return F.floor((F.col("_n") - 1) * F.lit(p)) + 1
-
-    def hi(p):
-        return F.ceil((F.col("_n") - 1) * F.lit(p)) + 1
-
-    wanted = reduce(lambda a, b: a | b, [(F.col(POS) == lo(p)) | (F.col(POS) == hi(p)) for p in probs.values()])
-    picked = j.where(wanted)
     aggs = []
     for name, p in probs.items():
-        lo_v = F.max(F.when(F.col(POS) == lo(p), F.col("_v")))
-        hi_v = F.max(F.when(F.col(POS) == hi(p), F.col("_v")))
-        frac = (F.max("_n") - 1) * F.lit(p) - F.floor((F.max("_n") - 1) * F.lit(p))
-        aggs.append((lo_v + frac * (hi_v - lo_v)).alias(name))
-    return picked.groupBy(*keys).agg(*aggs)
+        place = (F.col("_n") - 1) * F.lit(p)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        aggs.append((low + F.max(place - F.floor(place)) * (high - low)).alias(name))
+    return run.groupBy(*keys).agg(*aggs)
 
 
 def five_number_summary(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -117,22 +120,23 @@ def count_distinct_values(df: DataFrame, col: str, out: str = "distinct_values")
     return df.agg((F.count_distinct(col) + F.max(F.when(F.col(col).isNull(), 1).otherwise(0))).alias(out))
 
 
-def grouped_metrics(df: DataFrame, keys: list[Column | str], value: str) -> DataFrame:
-    """sum, max, count, min and mean of ``value`` by compound or derived keys."""
+def grouped_metrics(df: DataFrame, keys: list[Column | str], value: Column | str) -> DataFrame:
+    """sum, max, count, min and mean of ``value`` by compound or derived keys, and the number of all ``rows``."""
     return df.groupBy(*keys).agg(F.sum(value).alias("sum"), F.max(value).alias("max"),
                                  F.count(value).alias("count"), F.min(value).alias("min"),
-                                 F.avg(value).alias("mean"))
+                                 F.avg(value).alias("mean"), F.count(F.lit(1)).alias("rows"))
 
 
 def pivot_with_default(df: DataFrame, row: str, col: str, value: str, values: list, names: list[str],
                        default, order: list[Column]) -> DataFrame:
-    """A row-by-``values`` matrix of each pair's first ``value`` in ``order``; ``default`` where absent.
+    """A row-by-``values`` matrix of each pair's first ``value`` in ``order``, nulls last; ``default`` where absent.
 
     The first value per (row, col) pair is a ``min_by`` partial aggregate; the
     pivot then runs over at most one row per pair and listed value.
     """
+    nulls_last = F.struct(*[x for c in order for x in (c.isNull(), c)])
     firsts = (df.where(F.col(col).isin(values)).groupBy(row, col)
-              .agg(F.min_by(F.col(value), F.struct(*order)).alias("_first")))
+              .agg(F.min_by(F.col(value), nulls_last).alias("_first")))
     p = firsts.groupBy(row).pivot(col, values).agg(F.first("_first"))
     rows = df.select(row).distinct()
     out = rows.join(p, row, "left")

@@ -26,6 +26,8 @@ from pyspark.sql.window import Window
 POS = "_pos"
 # Largest key group, in rows, that is still sorted within one task.
 HOT_KEY_ROWS = 2_000_000
+# Rows of a hot key that one task averages.
+BLOCK_ROWS = 500_000
 
 
 def largest_group(df: DataFrame, keys: list[str]) -> int:
@@ -36,7 +38,7 @@ def largest_group(df: DataFrame, keys: list[str]) -> int:
     return int(row[0] or 0)
 
 
-def _has_hot_key(df: DataFrame, keys: list[str], hot_key_rows: int | None) -> bool:
+def has_hot_key(df: DataFrame, keys: list[str], hot_key_rows: int | None) -> bool:
     """Whether the largest key group exceeds ``hot_key_rows`` (default ``HOT_KEY_ROWS``).
 
     ``0`` always takes the range-partitioned path and ``sys.maxsize`` never does;
@@ -101,7 +103,7 @@ def with_position(df: DataFrame, keys: list[str], order: list[Column], out: str
     ``order`` must be a total order for positions to be repeatable; rows that tie
     on every order column are interchangeable copies.  Null keys form one group.
     """
-    if not _has_hot_key(df, keys, hot_key_rows):
+    if not has_hot_key(df, keys, hot_key_rows):
         return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
     ranged = ranged_chunks(df, keys, order)
     chunks = _chunk_offsets(ranged, keys, {"n": F.count(F.lit(1))})
@@ -117,25 +119,23 @@ def number_rows(df: DataFrame, keys: list[str], order: list[Column], out: str =
 
 
 def rolling_average(df: DataFrame, keys: list[str], order: list[Column], value: str,
-                    preceding: int = 4, out: str = "rolling_average", hot_key_rows: int | None = None) -> DataFrame:
+                    preceding: int = 4, out: str = "rolling_average", hot_key_rows: int | None = None,
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Mean of ``value`` over the row and up to ``preceding`` rows before it within the key.
 
-    Each row contributes to the windows of itself and the next ``preceding``
-    positions; grouping by (key, target position) sums each window.  Nulls are
-    skipped as in ``avg``.
+    A hot key is cut into blocks of ``block_rows`` positions, and each block borrows the
+    last ``preceding`` rows of the one before it.  Nulls are skipped as in ``avg``.
     """
-    if not _has_hot_key(df, keys, hot_key_rows):
+    if not has_hot_key(df, keys, hot_key_rows):
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-preceding, 0)
         return df.withColumn(out, F.avg(value).over(w))
-    pos = with_position(df, keys, order, hot_key_rows=0)
-    contrib = pos.select(*keys, F.col(POS).alias("_base"), F.col(value).alias("_v"))
-    spread = contrib.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(preceding)))) \
-        .select(*keys, (F.col("_base") + F.col("_k")).alias("_target"), "_v")
-    sums = spread.groupBy(*keys, "_target").agg(F.avg("_v").alias(out))
-    s = sums.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_target", out)
-    cond = reduce(lambda a, b: a & b, [pos[k].eqNullSafe(s[f"_s_{k}"]) for k in keys],
-                  pos[POS] == s["_target"])
-    return pos.join(s, cond, "left").drop("_target", POS, *[f"_s_{k}" for k in keys])
+    size = max(block_rows, preceding)
+    place = F.col(POS) - 1
+    own = F.floor(place / size)
+    lent = F.when(place % size >= size - preceding, F.array(own, own + 1)).otherwise(F.array(own))
+    w = Window.partitionBy(*keys, "_block").orderBy(POS).rowsBetween(-preceding, 0)
+    return (with_position(df, keys, order, hot_key_rows=0).withColumn("_block", F.explode(lent))
+            .withColumn(out, F.avg(value).over(w)).where(F.col("_block") == own).drop("_block", POS))
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[Column], value: str,
@@ -145,7 +145,7 @@ def running_totals(df: DataFrame, keys: list[str], order: list[Column], value: s
     Sums run within each range-partitioned chunk of a key, and the totals of the
     key's earlier chunks (a table of at most one row per key and task) are added.
     """
-    if not _has_hot_key(df, keys, hot_key_rows):
+    if not has_hot_key(df, keys, hot_key_rows):
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return (df.withColumn(f"{prefix}sum", F.sum(value).over(w))
                 .withColumn(f"{prefix}count", F.count(value).over(w))
@@ -172,7 +172,7 @@ def cumulative_average(df: DataFrame, keys: list[str], order_col: str, value: st
     value.  Rows are first collapsed to one (key, order value) row with a partial
     aggregate, then the running totals run over that smaller table.
     """
-    if not _has_hot_key(df, keys, hot_key_rows):
+    if not has_hot_key(df, keys, hot_key_rows):
         w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first()) \
             .rangeBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(out, F.avg(value).over(w))
@@ -199,7 +199,7 @@ def neighbours(df: DataFrame, keys: list[str], order: list[Column], col: str,
     Previous and next come from joins on (key, position ± 1); the first value is
     the row at position 1, joined back on the key.
     """
-    if not _has_hot_key(df, keys, hot_key_rows):
+    if not has_hot_key(df, keys, hot_key_rows):
         w = Window.partitionBy(*keys).orderBy(*order)
         out = df.withColumn(prev_out, F.lag(col).over(w)).withColumn(next_out, F.lead(col).over(w))
         if first_out:
@@ -233,7 +233,7 @@ def fill_forward(df: DataFrame, keys: list[str], order: list[Column], value: str
     For a hot key each range fills its own rows, and rows before a range's first
     value take the last value of an earlier range.
     """
-    if not _has_hot_key(df, keys, hot_key_rows):
+    if not has_hot_key(df, keys, hot_key_rows):
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(value, F.last(value, ignorenulls=True).over(w))
     ranged = ranged_chunks(df, keys, order)

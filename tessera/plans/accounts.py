@@ -276,17 +276,14 @@ def transaction_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_transaction_log(spark, data_dir).drop("timestamp")
 
 
-def write_transaction_log(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Valid rows as a typed table, rejects with id, line and reason."""
-    parsed = ingest_transaction_log(spark, data_dir).persist()
-    try:
-        parsed.where(F.col("reason").isNull()).drop("reason", "line") \
-            .write.mode("overwrite").parquet(f"{out_dir}/valid")
-        parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "id", "line", "reason") \
-            .write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    finally:
-        parsed.unpersist()
-    return {"valid": f"{out_dir}/valid", "rejects": f"{out_dir}/rejects"}
+def write_transaction_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the typed log in one pass and return it as stored.
+
+    ``out_dir`` has a folder for each ``outcome``: ``valid`` rows, and ``reject`` rows with id, line and reason.
+    """
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("reject").alias("outcome")
+    log = transaction_log_table(spark, data_dir).select("*", outcome)
+    return write_and_read(log, out_dir, partition_by=["outcome"]).drop("outcome")
 
 
 def describe_account_schema(spark: SparkSession, data_dir: str) -> DataFrame:

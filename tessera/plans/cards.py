@@ -15,7 +15,7 @@ from tessera.functions.dates import age_in_years, date_and_time
 from tessera.functions.geo import haversine_km
 from tessera.operators import aggregates, windows
 from tessera.sources.files import read_delimited_export
-from tessera.sources.keyed import upsert_by_key
+from tessera.sources.keyed import upsert_by_key, write_keyed_batch
 from tessera.sources.messages import decoded_card_messages, offset_range, typed_card_messages, distinct_records
 from tessera.sources.tables import read_table
 
@@ -69,15 +69,15 @@ def enrich_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.latest_by_key(e, SCORED_KEY, ["trans_num"], ENRICHED_COLUMNS[2:]).select(*ENRICHED_COLUMNS)
 
 
-def load_fraud_tables(spark: SparkSession, data_dir: str, target: str, batch_id: int = 0) -> dict[str, str]:
-    """Write fraud and non-fraud rows to two keyed tables; a rerun replaces rows by key."""
-    from tessera.sources.keyed import write_keyed_batch
-    e = enriched_history(spark, data_dir)
-    fraud = e.where(F.col("is_fraud") == 1.0)
-    normal = e.where(F.col("is_fraud") != 1.0)
-    write_keyed_batch(fraud, f"{target}/fraud", SCORED_KEY, batch_id, ["trans_num"])
-    write_keyed_batch(normal, f"{target}/non_fraud", SCORED_KEY, batch_id, ["trans_num"])
-    return {"fraud": f"{target}/fraud", "non_fraud": f"{target}/non_fraud"}
+def load_fraud_tables(spark: SparkSession, data_dir: str, target: str, batch_id: int = 0) -> DataFrame:
+    """Load fraud and other rows into the tables ``fraud`` and ``non_fraud``, keyed together; returns the rows loaded.
+
+    Both are partitions (column ``table``) of ``target``, written in one pass; a rerun replaces rows by key.
+    """
+    table = F.when(F.col("is_fraud") == 1.0, "fraud").otherwise("non_fraud").alias("table")
+    rows = enriched_history(spark, data_dir).select("*", table)
+    path = write_keyed_batch(rows, target, SCORED_KEY, batch_id, ["trans_num"], partition_by=["table"])
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def card_time_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +125,16 @@ def classify_card_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.groupBy(amount_band("amt").alias("band")).agg(F.count(F.lit(1)).alias("txn_count"))
 
 
+def fraud_losses_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and amounts of fraud per spending category and hour of the day; transactions sent twice count once."""
+    tx = read_table(spark, data_dir, "card_txns").select("trans_num", "category", "trans_time", "is_fraud", "amt").dropDuplicates(["trans_num"])
+    hour = F.when(F.col("trans_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"), F.substring("trans_time", 1, 2).cast("int"))
+    m = aggregates.grouped_metrics(tx, ["category", hour.alias("hour")], F.when(F.col("is_fraud") == 1, F.col("amt")))
+    return m.select("category", "hour", F.col("rows").alias("transactions"), F.col("count").alias("fraud_transactions"),
+                    F.coalesce("sum", F.lit(0.0)).alias("fraud_amount"), F.col("max").alias("largest_fraud"),
+                    F.col("min").alias("smallest_fraud"), F.col("mean").alias("mean_fraud"), (F.col("count") / F.col("rows")).alias("fraud_share"))
+
+
 def card_cumulative_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card, the mean amount over all rows at or before each row's time (ties share a value)."""
     tx = read_table(spark, data_dir, "card_txns").select("cc_num", "trans_num", "unix_time", "amt")

@@ -25,12 +25,15 @@ def house_five_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_price_iqr_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zip code: mean price, quartiles, median and interquartile range."""
-    h = houses(spark, data_dir)
-    q = exact_percentiles(h, ["zipcode"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    means = h.groupBy("zipcode").agg(F.avg("price").alias("mean_price"))
-    return means.join(q, "zipcode").select("zipcode", "mean_price", "q1", "median", "q3",
-                                           (F.col("q3") - F.col("q1")).alias("iqr"))
+    """Per zip code: mean price, quartiles, median and interquartile range (all null without any price)."""
+    return price_quartiles(houses(spark, data_dir))
+
+
+def price_quartiles(sales: DataFrame) -> DataFrame:
+    q = exact_percentiles(sales, ["zipcode"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    means = sales.groupBy(F.col("zipcode").alias("_zip")).agg(F.avg("price").alias("mean_price"))
+    return q.join(means, q["zipcode"].eqNullSafe(means["_zip"])).select(
+        "zipcode", "mean_price", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
 def house_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def partitioned_table(spark: SparkSession, columns: DataFrame, partition_col: str, target: str) -> str:
+    """Name of the catalog table over the folder ``target``; it is created if it does not exist yet."""
+    name = f"load_{hashlib.sha256(target.encode()).hexdigest()[:16]}"
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema)
+    location = target.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{location}'")
+    return name
+
+
 def load_partition(spark: SparkSession, source: DataFrame, partition_col: str, business_date: str,
                    target: str, audit_target: str | None = None) -> DataFrame:
-    """Replace one date partition of a Parquet table, analyse it and append an audit row.
+    """Replace one date partition of a Parquet table, analyse that partition and append an audit row.
 
     The date's own folder is overwritten, also when the source no longer has rows for
-    it.  Other dates are untouched and a rerun gives the same table.
-    The table is registered in the session catalog for ``ANALYZE TABLE``.
+    it.  Other dates are neither read nor changed, and a rerun gives the same table.
     Returns the audit row: business_date, source_rows, target_rows, status.
     """
-    selected = source.where(F.col(partition_col) == business_date)
-    selected.drop(partition_col).write.mode("overwrite").parquet(f"{target}/{partition_col}={business_date}")
-    name = f"tessera_load_{uuid.uuid4().hex[:12]}"
-    spark.catalog.createTable(name, path=target, source="parquet")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
-    source_rows = selected.agg(F.count(F.lit(1)).alias("source_rows"))
-    target_rows = spark.read.parquet(target).where(F.col(partition_col) == business_date) \
-        .agg(F.count(F.lit(1)).alias("target_rows"))
-    audit = source_rows.crossJoin(target_rows).select(
-        F.lit(business_date).cast("date").alias("business_date"), "source_rows", "target_rows",
-        F.when(F.col("source_rows") == F.col("target_rows"), "OK").otherwise("MISMATCH").alias("status"))
-    audit_path = audit_target or f"{target}_audit"
-    audit.write.mode("append").parquet(audit_path)
+    selected = source.where(F.col(partition_col) == business_date).drop(partition_col)
+    folder = f"{target}/{partition_col}={business_date}"
+    selected.write.mode("overwrite").parquet(folder)
+    name = partitioned_table(spark, source, partition_col, target)
+    partition = f"PARTITION (`{partition_col}` = '{business_date}')"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
+    spark.sql(f"ANALYZE TABLE {name} {partition} COMPUTE STATISTICS")
+    selected_rows, stored = selected.count(), spark.read.schema(selected.schema).parquet(folder).count()
+    audit = spark.createDataFrame([(business_date, selected_rows, stored, "OK" if stored == selected_rows else "MISMATCH")],
+                                  "business_date string, source_rows long, target_rows long, status string") \
+        .withColumn("business_date", F.col("business_date").cast("date"))
+    audit.write.mode("append").parquet(audit_target or f"{target}_audit")
     return audit

@@ -254,6 +254,31 @@ def ingest_fix_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(*FIX_COLUMNS).distinct().withColumn("lastupdated", F.unix_millis(F.current_timestamp()))
 
 
+def orders_during_halts(orders: DataFrame, halts: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+    """Each order beside the halt message in force for its symbol, and whether trading was halted.
+
+    That is the last message of the order's day (UTC) at or before its moment.  Orders and messages form one
+    sequence per day and symbol, so neither side is searched for every row of the other.
+    """
+    day_and_time = F.timestamp_millis("transacttime")
+    in_force = halts.where(F.col("vendortime").rlike(r"^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9][0-9]{3}\z")).select(
+        F.col("trd_date").cast("date").alias("day"), "symbol", F.col("vendortime").alias("time"), F.lit(False).alias("is_order"),
+        F.struct("vendortime", "reasoncode", "statuscode").alias("halt"))
+    sent = orders.select(F.to_date(day_and_time).alias("day"), F.col("stocksymbol").alias("symbol"),
+                         F.date_format(day_and_time, "HHmmssSSS").alias("time"), F.lit(True).alias("is_order"),
+                         "clordid", "transacttime", "orderqty")
+    events = union_all([in_force, sent], allow_missing=True)
+    filled = fill_forward(events, ["day", "symbol"], [F.col("time").asc(), F.col("is_order").asc()], "halt", hot_key_rows)
+    halted = F.when(F.col("halt").isNotNull(), ~F.col("halt.statuscode").eqNullSafe("T"))
+    return filled.where("is_order").select("clordid", "symbol", "transacttime", "orderqty", F.col("halt.vendortime").alias("halt_time"),
+                                           "halt.reasoncode", "halt.statuscode", halted.alias("halted"))
+
+
+def flag_orders_during_halts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders sent while trading in their symbol was halted, among all orders."""
+    return orders_during_halts(ingest_fix_orders(spark, data_dir).where("msgtype = 'D'"), market_halts(spark, data_dir))
+
+
 def fix_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIX records that miss a required tag or carry a bad number: partition, offset, value, reject."""
     recs = read_table(spark, data_dir, "messages", spread=True).where(F.col("topic") == "fix")

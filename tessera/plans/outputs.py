@@ -36,8 +36,7 @@ def account_holders(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def transaction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every log record with its reject reason or null; valid rows and rejects are written apart."""
-    accounts.write_transaction_log(spark, data_dir, out_dir or run_folder(spark, "transaction_log"))
-    return accounts.transaction_log_table(spark, data_dir)
+    return accounts.write_transaction_log(spark, data_dir, out_dir or run_folder(spark, "transaction_log"))
 
 
 def _exported(df: DataFrame, folder: str) -> DataFrame:
@@ -81,8 +80,7 @@ def feed_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def enrich_card_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enriched history by card and time; fraud and other rows are loaded into two keyed tables."""
-    cards.load_fraud_tables(spark, data_dir, out_dir or run_folder(spark, "card_history"))
-    return cards.enrich_card_history(spark, data_dir)
+    return cards.load_fraud_tables(spark, data_dir, out_dir or run_folder(spark, "card_history")).select(*cards.ENRICHED_COLUMNS)
 
 
 def publish_card_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

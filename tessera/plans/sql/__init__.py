@@ -17,3 +17,9 @@ def available() -> list[str]:
 
 def load(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
+
+
+def load_over(name: str, **results: str) -> str:
+    """SQL that reads the results of other jobs as views: each keyword names a view and the job behind it."""
+    views = ", ".join(f"{view} AS ({load(job)})" for view, job in results.items())
+    return f"WITH {views} SELECT * FROM ({load(name)})"

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from tessera.operators.aggregates import latest_by_key
 from tessera.operators.nested import flatten
-from tessera.session import path_exists
+from tessera.session import path_exists, run_folder
+from tessera.sources.keyed import write_keyed_batch
 from tessera.sources.tables import read_table
 
 
@@ -65,47 +66,42 @@ def write_replicated_inserts(spark: SparkSession, data_dir: str, target: str) ->
     return target
 
 
-def latest_title_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the change records in seq order to a table keyed by (year, title).
+def merge_title_batch(changes: DataFrame, target: str, batch_id: int) -> str:
+    """Merge a batch of change records into the stored title table, without rewriting what it holds.
 
-    The last record per key wins; a key whose last record is a removal is gone.
-    This is one partial aggregate (``max_by`` over seq), so the whole history is
-    folded without sorting any key's records in one place.
+    The last record of each key (removals too) goes to a folder of its own, partitioned by year.
+    Merging a batch again replaces it, and batches may arrive in any order.
     """
-    c = change_records(spark, data_dir).select(
-        F.col("key.year.N").try_cast("int").alias("k_year"), F.col("key.title.S").alias("k_title"),
-        "seq", "event_name", "new")
-    last = latest_by_key(c, ["k_year", "k_title"], ["seq"], ["seq", "event_name", "new"])
-    live = last.where(F.col("event_name") != "REMOVE")
-    return live.select(F.col("k_year").alias("year"), F.col("k_title").alias("title"),
-                       *unwrap_attribute_items(F.col("new"))[2:], F.col("seq").alias("last_seq"))
-
-
-def merge_title_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> str:
-    """Merge one batch of change records into the keyed state without rewriting earlier batches.
-
-    Each batch is written to its own folder with its last record per key
-    (removals included as tombstones); :func:`read_title_state` folds them.
-    """
-    c = (batch.withColumn("new", F.from_json("new_image", IMAGE_SCHEMA))
-         .withColumn("key", F.from_json("keys", KEY_SCHEMA))
-         .select(F.col("key.year.N").try_cast("int").alias("year"), F.col("key.title.S").alias("title"),
-                 "seq", "event_name", "new"))
-    latest_by_key(c, ["year", "title"], ["seq"]).write.mode("overwrite").parquet(f"{target}/_batch={batch_id}")
+    c = changes.select(F.from_json("keys", KEY_SCHEMA).alias("key"), "seq", "event_name", F.from_json("new_image", IMAGE_SCHEMA).alias("new"))
+    c = c.select(F.col("key.year.N").try_cast("int").alias("year"), F.col("key.title.S").alias("title"), "seq", "event_name", "new")
+    write_keyed_batch(c, target, ["year", "title"], batch_id, ["seq"], partition_by=["year"])
     return target
 
 
 def read_title_state(spark: SparkSession, target: str) -> DataFrame:
-    allb = spark.read.parquet(target)
-    last = latest_by_key(allb, ["year", "title"], ["seq"], ["seq", "event_name", "new"])
+    """Current titles of the stored table: the image of each key's last record, unless that removed it.
+
+    A filter on ``year`` reads only that year's partitions.
+    """
+    last = latest_by_key(spark.read.parquet(target), ["year", "title"], ["seq"], ["seq", "event_name", "new"])
     return last.where(F.col("event_name") != "REMOVE").select(
         "year", "title", *unwrap_attribute_items(F.col("new"))[2:], F.col("seq").alias("last_seq"))
 
 
-def title_key_range_query(spark: SparkSession, data_dir: str, year: int = 1995, prefix: str = "S") -> DataFrame:
-    """Current titles with partition key ``year`` and a title starting with ``prefix`` (case-sensitive)."""
-    s = latest_title_state(spark, data_dir)
-    return s.where((F.col("year") == year) & F.col("title").startswith(prefix))
+def latest_title_state(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Merge the change records into the title table at ``target`` (a fresh one unless named) and return its titles."""
+    changes = read_table(spark, data_dir, "title_changes", spread=True)
+    return read_title_state(spark, merge_title_batch(changes, target or run_folder(spark, "title_table"), batch_id))
+
+
+def title_key_range_query(spark: SparkSession, data_dir: str, year: int = 1995, prefix: str = "S",
+                          target: str | None = None) -> DataFrame:
+    """Current titles with partition key ``year`` and a title starting with ``prefix`` (case-sensitive).
+
+    They are looked up in the title table at ``target``; without one, it is built from the change records first.
+    """
+    titles = read_title_state(spark, target) if target else latest_title_state(spark, data_dir)
+    return titles.where((F.col("year") == year) & F.col("title").startswith(prefix))
 
 
 def images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +135,6 @@ def explode_image_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_evolving_titles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append a batch that brings a new column: the table gains the column first, then rows append by name."""
-    from tessera.session import run_folder
     target = target or run_folder(spark, "titles_table")
     ins = change_records(spark, data_dir).where(F.col("event_name") == "INSERT")
     has_tags = F.col("new.tags.SS").isNotNull()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +82,17 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     return r.load(path)
 
 
+def sparse_parts(vector: Column | str) -> Column:
+    """A sparse vector as a struct of size, indices (from 0, ascending) and values."""
+    return F.from_json(F.to_json(F.struct(F.col(vector).alias("v") if isinstance(vector, str) else vector.alias("v"))),
+                       "v struct<size: int, indices: array<int>, values: array<double>>")["v"]
+
+
+def load_libsvm_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled vectors of LIBSVM files in plain columns: label, size, indices and values."""
+    return read_libsvm(spark, path).select("label", sparse_parts("features").alias("v")).select("label", "v.size", "v.indices", "v.values")
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, split: tuple[str, int, int, int] | None = None,
               properties: dict | None = None) -> DataFrame:
     """Scan a table or a ``(query) alias``; with ``split=(column, lower, upper, partitions)`` the key range

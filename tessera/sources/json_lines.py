@@ -8,6 +8,8 @@ cast afterwards, so a badly typed value nulls one field instead of the record.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +79,28 @@ def infer_json_schema(spark, texts: DataFrame, text_col: str, staging_dir: str)
     return spark.read.option("samplingRatio", 1.0).json(staging_dir).schema
 
 
+# Names of JSON types that a table column can't have, with the column's type instead.
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+
+
+def json_schema_of(texts: DataFrame, text_col: str) -> str:
+    """The schema, as DDL, that all JSON texts of a column have together.
+
+    Every task merges the types of its own texts, so nothing is staged or sampled.  Fields of several
+    types become strings, and so do those that are always null.  Texts that aren't JSON don't count.
+    """
+    found = texts.agg(F.schema_of_variant_agg(F.try_parse_json(text_col))).first()[0]
+    return re.sub(r"`(?:[^`]|``)*`|\b(?:OBJECT|VARIANT|VOID)\b(?!:)", lambda m: _COLUMN_TYPES.get(m.group(), m.group()), found)
+
+
+def json_responses_to_table(responses: DataFrame, body_col: str) -> DataFrame:
+    """A table from the JSON bodies of web responses, one row for each, with columns and types found from all of them.
+
+    A body may span lines.  Fetching is the caller's job.
+    """
+    return responses.select(F.from_json(F.col(body_col), json_schema_of(responses, body_col)).alias("r")).select("r.*")
+
+
 def canonical_keys(text: Column, names: list[str]) -> Column:
     """Rewrite object keys that equal one of ``names`` ignoring case to that exact spelling.
 

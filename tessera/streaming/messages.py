@@ -17,8 +17,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tessera.session import run_folder
 from tessera.sources.messages import decode_json_values, CARD_MESSAGE_SCHEMA, CARD_MESSAGE_FIELDS
 from tessera.sources.tables import read_table, stream_table
+from tessera.streaming.offsets import drop_repeated_records
 from tessera.streaming.runner import run_append, run_keyed_updates
 
+
 def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_table(spark, data_dir, "messages", max_files_per_trigger)
 
@@ -26,11 +28,9 @@ def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: i
 def dedupe_records(stream: DataFrame, topic: str | None = None) -> DataFrame:
     """One row per (topic, partition, offset), of one topic if named.
 
-    No watermark: a record counts once no matter how late it arrives.  State holds one
-    key per record of the topic.
+    A record counts once no matter how late it arrives.
     """
-    records = stream if topic is None else stream.where(F.col("topic") == topic)
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    return drop_repeated_records(stream if topic is None else stream.where(F.col("topic") == topic))
 
 
 def decode_card_stream(records: DataFrame) -> DataFrame:
@@ -127,20 +127,20 @@ def run_until_marker(df: DataFrame, sink: str | None, checkpoint: str, marker: s
 
 
 def distinct_card_export(batch: DataFrame, path: str, min_amount: float = 0.0) -> None:
-    """Per micro-batch: drop header echoes and non-objects, keep amounts above ``min_amount``,
-    de-duplicate within the batch and append CSV."""
+    """Drop header echoes and non-objects, keep amounts above ``min_amount``, de-duplicate the micro-batch
+    and write it as CSV.  Writing a batch again replaces it."""
     d = decode_card_stream(batch)
     out = d.where(F.col("amt").try_cast("double") > min_amount).drop("partition", "offset", "timestamp").distinct()
-    out.write.mode("append").option("header", True).csv(path)
+    out.write.mode("overwrite").option("header", True).csv(path)
 
 
 def stream_distinct_card_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.streaming.runner import run_batches
     run = run_folder(spark, "stream_distinct_card_export")
     run_batches(messages_stream(spark, data_dir),
-                lambda b, i: distinct_card_export(b, f"{run}/csv"), f"{run}/checkpoint")
+                lambda b, i: distinct_card_export(b, f"{run}/csv/batch={i}"), f"{run}/checkpoint")
     schema = ", ".join(f"`{f}` string" for f in CARD_MESSAGE_FIELDS)
-    return spark.read.schema(schema).option("header", True).csv(f"{run}/csv")
+    return spark.read.schema(schema).option("header", True).csv(f"{run}/csv").select(*CARD_MESSAGE_FIELDS)
 
 
 # ---- per-account running state -------------------------------------------------------------
@@ -228,13 +228,18 @@ def stream_account_state(spark: SparkSession, data_dir: str, checkpoint: str | N
 
 def stream_account_state_pandas(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
                                 sink: str | None = None) -> DataFrame:
-    """The same final state kept by a custom per-account state function (``applyInPandasWithState``)."""
+    """The same final state kept by a custom per-account state function (``applyInPandasWithState``).
+
+    A stream can have one such function, so a stream before it stores the records without repeats.
+    """
     from tessera.plans.accounts import parse_transaction_log
     run = run_folder(spark, "stream_account_state_pandas")
+    checkpoint = checkpoint or f"{run}/checkpoint"
     recs = dedupe_records(messages_stream(spark, data_dir), "account_tx")
-    valid = parse_transaction_log(recs).where(F.col("reason").isNull())
+    stored = run_append(recs, f"{checkpoint}-records/out", f"{checkpoint}-records/checkpoint")
+    valid = parse_transaction_log(spark.readStream.schema(recs.schema).parquet(stored)).where(F.col("reason").isNull())
     s = account_state(valid)
-    out = run_keyed_updates(s, ["account"], sink or f"{run}/out", checkpoint or f"{run}/checkpoint")
+    out = run_keyed_updates(s, ["account"], sink or f"{run}/out", checkpoint)
     return out.select("account", "total_amount", "tx_count", F.timestamp_micros("window_start_us").alias("window_start"),
                       "window_mean", "over_limit_count")
 

@@ -7,6 +7,9 @@ serves a live source, a replayed table and a test frame.  Run them with
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +59,28 @@ def stream_static_join(stream: DataFrame, dim: DataFrame, on: list[str] | str, h
     return stream.join(dim, on, how)
 
 
-def stream_top_values(stream: DataFrame, ts: str, value: str, size: str, slide: str, threshold) -> DataFrame:
-    """Per sliding window, the count of each ``value`` above ``threshold``; the top values per
-    window are expanded from these bounded counts (see ``sensors.top_values_from_counts``)."""
-    hot = stream.where(F.col(value) > threshold)
-    return (hot.groupBy(F.window(ts, size, slide).alias("w"), value).agg(F.count(F.lit(1)).alias("n"))
-            .select(*_window_cols(), value, "n"))
+def _micros(duration: str) -> int:
+    return pd.Timedelta(duration).value // 1000
+
+
+def stream_slice_counts(stream: DataFrame, ts: str, value: str, size: str, slide: str) -> DataFrame:
+    """Rows per ``value`` in slices of time (slice_start, value, n), for windows of ``size`` starting every ``slide``.
+
+    Each window is a whole number of slices, so a row is counted once however many
+    windows it lies in.  ``windows_from_slices`` adds the slices up.
+    """
+    length = math.gcd(_micros(size), _micros(slide))
+    return (stream.groupBy(F.window(ts, f"{length} microseconds").alias("w"), value).agg(F.count(F.lit(1)).alias("n"))
+            .select(F.col("w.start").alias("slice_start"), value, "n"))
+
+
+def windows_from_slices(slices: DataFrame, value: str, size: str, slide: str) -> DataFrame:
+    """Counts per ``value`` in sliding windows, from the counts of ``stream_slice_counts``."""
+    size_us, slide_us = _micros(size), _micros(slide)
+    at = F.unix_micros("slice_start")
+    last = at - F.pmod(at, F.lit(slide_us))
+    first = last - F.floor((size_us - 1 - (at - last)) / slide_us) * slide_us
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_us)))
+    return (slices.select(F.explode(starts).alias("start"), value, "n").groupBy("start", value).agg(F.sum("n").alias("n"))
+            .select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + size_us).alias("window_end"),
+                    value, "n"))

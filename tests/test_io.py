@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zipfile
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,8 +11,11 @@ from pyspark.sql import types as T
 from tessera.operators import relational as R
 from tessera.operators.aggregates import grouped_metrics
 from tessera.operators.nested import add_missing_columns, align_types, explode_map
+from tessera.sources.archives import read_zip_lines
 from tessera.sources.files import (read_connector, read_libsvm, read_text_records, write_files, write_table)
 from tessera.sources.json_lines import parse_json_objects, read_json, split_corrupt_records
+from tessera.sources.storage import open_input
+from tessera.sources.workbooks import export_workbooks, read_workbooks
 
 
 def test_text_records_drop_headers_and_bad_rows(spark, scratch):
@@ -81,12 +85,24 @@ def test_sort_topk_count_union(spark):
     assert u.count() == 12 and u.where("s is null").count() == 4
 
 
-def test_workbooks_split_large_groups(spark, scratch):
-    from tessera.sources.workbooks import export_workbooks, read_workbooks
-    df = spark.range(50).select((F.col("id") % 2).alias("owner"), F.col("id").alias("item"))
+def test_one_workbook_per_group(spark, scratch):
+    """Large groups continue on further sheets; made-up names with awkward characters come back."""
+    names = [None, "", "a b", "a_b", "x/../y", 'q"<&>\'', "é\n\r", "n" * 300]
+    df = spark.createDataFrame([(names[i % len(names)], i, None if i % 5 == 0 else f" <{i}> \r\n") for i in range(160)], "owner string, item int, note string")
     folder = os.path.join(scratch, "wb")
-    manifest = export_workbooks(df, "owner", folder, "s", max_rows=10).collect()
-    assert sum(r["rows"] for r in manifest) == 50
-    assert {r["key"] for r in manifest} == {"0", "1"} and len(manifest) > 2
-    back = read_workbooks(spark, folder, "s", "A", "B")
-    assert sorted(int(r["item"]) for r in back.collect()) == list(range(50))
+    files = export_workbooks(df, "owner", folder, "s & t", sheet_rows=7).collect()
+    assert len(files) == len(names) and not [f for f in os.listdir(folder) if f.startswith("_")]
+    back = read_workbooks(spark, folder, "s & t", "A", "C").select("owner", F.col("item").cast("int"), "note")
+    assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+    with open_input(files[0]["path"]) as file, zipfile.ZipFile(file) as book:
+        assert sum(n.startswith("xl/worksheets/") for n in book.namelist()) == 3
+
+
+def test_zip_members_line_by_line(spark, scratch):
+    texts = {"a/1.txt": "x\n\ny\r\n", "a/2.txt": "no end", "empty.txt": "", "é.txt": "\n"}
+    with zipfile.ZipFile(os.path.join(scratch, "t.zip"), "w") as archive:
+        archive.mkdir("a")
+        for name, text in texts.items():
+            archive.writestr(name, text)
+    got = {(r["member"], r["line_no"], r["line"]) for r in read_zip_lines(spark, scratch).collect()}
+    assert got == {("a/1.txt", 0, "x"), ("a/1.txt", 1, ""), ("a/1.txt", 2, "y\r"), ("a/2.txt", 0, "no end"), ("é.txt", 0, "")}

@@ -154,8 +154,7 @@ def test_fraud_tables_rerun_replaces_by_key(spark, sf_mid, scratch):
     cards.load_fraud_tables(spark, sf_mid, target, batch_id=0)
     cards.load_fraud_tables(spark, sf_mid, target, batch_id=0)
     cards.load_fraud_tables(spark, sf_mid, target, batch_id=1)
-    keys = ["cc_num", "trans_time"]
-    both = read_keyed(spark, f"{target}/fraud", keys).unionByName(read_keyed(spark, f"{target}/non_fraud", keys))
+    both = read_keyed(spark, target, ["cc_num", "trans_time"])
     expected = cards.enrich_card_history(spark, sf_mid)
     assert both.count() == expected.count()
     assert both.select(expected.columns).exceptAll(expected).count() == 0

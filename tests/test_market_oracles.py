@@ -6,7 +6,7 @@ import pytest
 
 from tessera.plans import market
 from tessera.plans.market import FIX_COLUMNS
-from tessera.plans.sql import load
+from tessera.plans.sql import load, load_over
 from tests.oracle import assert_same
 
 KEY = ["trd_date", "symbol", "vendortime", "msgtype"]
@@ -27,3 +27,9 @@ CASES = {
 def test_matches_sql(spark, sf_mid, name):
     fn, cols = CASES[name]
     assert_same(fn(spark, sf_mid), load(name), sf_mid, cols)
+
+
+def test_orders_during_halts_match_sql(spark, data_root):
+    sql = load_over("flag_orders_during_halts", fix_orders="ingest_fix_orders", halts="market_halts")
+    for folder in ("sf0.01", "odd"):
+        assert assert_same(market.flag_orders_during_halts(spark, f"{data_root}/{folder}"), sql, f"{data_root}/{folder}") > 0

@@ -69,13 +69,14 @@ def test_rejects_are_written_once(spark, sf_mid, scratch, name):
 
 def test_transaction_log_and_fraud_tables(spark, sf_small, scratch):
     log = outputs.transaction_log(spark, sf_small, f"{scratch}/log")
-    written = [spark.read.parquet(f"{scratch}/log/{part}").count() for part in ("valid", "rejects")]
+    stored = spark.read.parquet(f"{scratch}/log")
+    written = [stored.where(F.col("outcome") == part).count() for part in ("valid", "reject")]
     assert written == [log.where("reason IS NULL").count(), log.where("reason IS NOT NULL").count()]
     for _ in range(2):
         history = outputs.enrich_card_history(spark, sf_small, f"{scratch}/cards")
-    fraud = spark.read.parquet(f"{scratch}/cards/fraud")
-    assert fraud.where("is_fraud <> 1").isEmpty()
-    assert fraud.count() + spark.read.parquet(f"{scratch}/cards/non_fraud").count() >= history.count() > 0
+    tables = spark.read.parquet(f"{scratch}/cards")
+    assert tables.where("(table = 'fraud') <> (is_fraud = 1)").isEmpty()
+    assert tables.count() == history.count() > 0 and _same(history, cards.enrich_card_history(spark, sf_small))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.udf import apply_function, json_responses_to_table, register_pandas_function, tokenize_corpus
+from tessera.functions.udf import apply_function, register_pandas_function, tokenize_corpus
 from tessera.operators import relational as R
+from tessera.plans.market import orders_during_halts
+from tessera.plans.products import build_product_bridge
+from tessera.sources.json_lines import json_responses_to_table
 
 
 def test_casts_nulls_and_sentinels(spark):
@@ -56,22 +57,37 @@ def test_caller_tokenizer(spark):
         == [(1, 0, "a", "A"), (1, 1, "b", "B"), (1, 2, "c", "C"), (3, 0, "x", "X")]
 
 
-def test_json_responses(spark, scratch):
-    # Made-up response bodies with nested pages of records.
-    bodies = spark.createDataFrame([('{"page":1,"items":[{"id":1}]}',), ('{"page":2,"items":[],"extra":"x"}',)],
-                                   "body string")
-    t = json_responses_to_table(spark, bodies, "body", os.path.join(scratch, "bodies"))
-    assert set(t.columns) == {"page", "items", "extra"} and t.count() == 2
+def test_json_responses(spark):
+    # Made-up response bodies with nested pages of records; one spans lines, one isn't JSON.
+    bodies = spark.createDataFrame([('{"page":1,\n "items":[{"id":1, "a`b":"2020-01-01"}]}',), ('{"page":2,"items":[],"extra":"x","none":null}',),
+                                    ('{"page":3,"items":[{"id":"OBJECT<VOID>"}], "VOID": 1.5}',)], "body string")
+    t = json_responses_to_table(bodies, "body")
+    assert {f.name: f.dataType.simpleString() for f in t.schema} == {
+        "page": "bigint", "items": "array<struct<a`b:string,id:string>>", "extra": "string", "none": "string", "VOID": t.schema["VOID"].dataType.simpleString()}
+    assert sorted(r["page"] for r in t.collect()) == [1, 2, 3]
+    assert t.where("page = 1").first()["items"][0]["a`b"] == "2020-01-01"
 
 
 def test_product_bridge(spark):
-    from tessera.plans.products import build_product_bridge
-    # Made-up plans with product columns and a catalogue keyed by product name.
-    plans = spark.createDataFrame([("p1", "Gold", "Silver"), ("p2", "Gold", None), ("p3", " ", "Bronze")],
-                                  "plan string, prod1 string, prod2 string")
-    products = spark.createDataFrame([("Gold", "brand-a"), ("Silver", "brand-b"), ("Tin", "brand-c")],
-                                     "product string, brand string")
-    out = build_product_bridge(plans, "plan", ["prod1", "prod2"], products, "product", "2026-03-01")
-    got = sorted((r["plan"], r["name"], r["brand"], str(r["effective_date"])) for r in out.collect())
-    assert got == [(p, n, b, "2026-03-01") for p in ("p1", "p2", "p3") for n, b in (("Gold", "brand-a"),
-                                                                                    ("Silver", "brand-b"))]
+    # A made-up sheet with untidy names; Tin isn't a brand and Gold is named twice.
+    sheet = spark.createDataFrame([(1, "p1", "Gold", "Silver", "Tin"), (2, "p2", "Gold", None, "gold")],
+                                  ["Plan Id", "_Plan.:Name", "@ gold", "silver", "x  y"])
+    products = spark.createDataFrame([("Brand", 7, "Gold"), ("BRAND", 8, "Silver"), ("Type", 9, "Tin"), ("Brand", 10, "Iron")],
+                                     "level string, prod_id int, prod_nm string")
+    out = build_product_bridge(sheet, products, "2026-03-01")
+    assert sorted((r["Plan_Id"], r["Plan_Name"], r["prod_id"], str(r["partition_date"])) for r in out.collect()) == [
+        (i, n, p, "2026-03-01") for i, n in ((1, "p1"), (2, "p2")) for p in (7, 8)]
+
+
+def test_orders_during_halts(spark):
+    # Made-up halts of one symbol over two days; the second order of day 2 comes before any message.
+    halts = spark.createDataFrame([("2026-03-02", "A", "100000000", "H", "X"), ("2026-03-02", "A", "110000000", "", "T"),
+                                   ("2026-03-02", "A", "999999999", "", "X"), ("2026-03-02", "a", "090000000", "", "X")],
+                                  "trd_date string, symbol string, vendortime string, reasoncode string, statuscode string")
+    day = 1772409600000
+    times = {"before": 9.5, "at": 10, "during": 10.5, "after": 11.5, "next day": 34.5}
+    orders = spark.createDataFrame([(c, "A", day + int(h * 3_600_000), 1) for c, h in times.items()],
+                                   "clordid string, stocksymbol string, transacttime long, orderqty int")
+    for hot in (None, 0):
+        got = {r["clordid"]: (r["halt_time"], r["halted"]) for r in orders_during_halts(orders, halts, hot).collect()}
+        assert got == {"before": (None, None), "at": ("100000000", True), "during": ("100000000", True), "after": ("110000000", False), "next day": (None, None)}

@@ -16,8 +16,8 @@ def test_title_state_merged_batch_by_batch(spark, sf_mid, scratch):
     changes = read_table(spark, sf_mid, "title_changes")
     cut = changes.agg(F.percentile_approx("seq", 0.5)).first()[0]
     target = os.path.join(scratch, "titles")
-    titles.merge_title_batch(spark, changes.where(F.col("seq") <= cut), target, 0)
-    titles.merge_title_batch(spark, changes.where(F.col("seq") > cut), target, 1)
+    titles.merge_title_batch(changes.where(F.col("seq") <= cut), target, 0)
+    titles.merge_title_batch(changes.where(F.col("seq") > cut), target, 1)
     merged = titles.read_title_state(spark, target)
     full = titles.latest_title_state(spark, sf_mid)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
