@@ -8,8 +8,7 @@ are open, the fullest closes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import chain, filterfalse
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,69 +16,104 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tessera.llm.graph import short_batches
+from tessera.llm.words import ASCII_LOWER, span_hashes, text_slices, word_starts
 
-#: Words kept in each of two generations; a word that is used again moves to the newer one.
-CACHED_WORDS = 100_000
+#: Words whose ids are remembered, at about 40 bytes each; then the memory starts anew.
+CACHED_WORDS = 1_000_000
+SLICE = 1 << 21
+_SPACE = np.isin(np.arange(256), [0x20, 0x0A])
+_NOT_PLAIN = (~np.isin(np.arange(256), np.frombuffer(b" \n,.abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))).astype(np.uint8)
 _loaded: dict[int, WordIds] = {}
 
 
-class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers, kept from text to text.
+class WordIds:
+    """Token ids of texts as little-endian 32-bit numbers, put together from those of their words.
 
     With a tokenizer that drops white space and marks word ends, a text's ids are those of its
-    words in a row.  Others encode each text whole.
+    words in a row, so each word is only encoded once.  Words are told apart by 64-bit hashes.
+    Other tokenizers encode each text whole.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.older: dict[str, bytes] = {}
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.by_word = bool(suffix) and not len(self._ids(" \n")) and self._ids("a b") == self._ids("a") + self._ids("b")
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if word in self.older:
-            ids = self[word] = self.older.pop(word)
-            return ids
-        core, last = word[:-1], word[-1]
-        if last in ",." and core.isalpha():
-            ids = self[word] = self[core] + self[last]
-            return ids
-        ids = self[word] = self._ids(word)
-        return ids
-
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode the new ones of many words of letters in one call; the ends of words tell them apart."""
-        if len(self) > CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        unknown = set(filterfalse(self.__contains__, filter(None, words)))
-        new = {w[:-1] if w[-1] in ",." else w for w in filterfalse(self.older.__contains__, unknown)}
-        new = [w for w in new if w.isalpha() and w not in self and w not in self.older]
-        for i in range(0, len(new), 2000):
-            part = new[i:i + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(part):
-                data, at = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self.update((w, data[a:b]) for w, a, b in zip(part, at, at[1:]))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        together, *apart = self._each(["a b", "a", "b"])
+        self.by_word = bool(suffix) and not len(self._each([" \n"])[0]) and together.tolist() == np.concatenate(apart).tolist()
+        capital, small = self._each(["Ab", "ab"])
+        self.folds_case = capital.tolist() == small.tolist()
+        self._forget()
+
+    def _each(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget(self) -> None:
+        """Hashes of the known words in order, and where the ids of each begin and end."""
+        self.known, self.start, self.end = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.ids, self.used = np.zeros(1 << 20, "<u4"), 0
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words.
+
+        Those of letters go together as one text, in which the ends of words tell them apart.  A comma or
+        full stop behind one is a word of its own to the tokenizer.
+        """
+        parts = np.array([1 if w.isalpha() else 2 if w[-1] in ",." and w[:-1].isalpha() else 0 for w in words])
+        plain = parts > 0
+        joined = self._each([" ".join(w for w, n in zip(words, parts.tolist()) if n)])[0]
+        ends = np.flatnonzero(self.ends[joined]) + 1
+        if len(ends) == parts.sum():
+            ends = ends[np.cumsum(parts[plain]) - 1]
+        else:
+            plain[:], joined, ends = False, joined[:0], ends[:0]
+        odd = self._each([w for w, letters in zip(words, plain) if not letters])
+        new = np.concatenate([joined, *odd])
+        ends = np.concatenate([ends, len(joined) + np.cumsum([len(x) for x in odd], dtype=np.int64)]) + self.used
+        while self.used + len(new) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used:self.used + len(new)] = new
+        hashes = np.concatenate([hashes[plain], hashes[~plain]])
+        order = np.argsort(hashes)
+        place = np.searchsorted(self.known, hashes[order])
+        self.known = np.insert(self.known, place, hashes[order])
+        self.start = np.insert(self.start, place, np.concatenate([[self.used], ends[:-1]])[order])
+        self.end = np.insert(self.end, place, ends[order])
+        self.used += len(new)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text; a null one is empty."""
         if not self.by_word:
-            for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+            yield from (ids.tobytes() for ids in self._each(texts.fill_null("").to_pylist()))
             return
-        for i in range(0, len(texts), 200):
-            split = [text.replace("\n", " ").split(" ") for text in texts[i:i + 200]]
-            self.learn(chain.from_iterable(split))
-            for words in split:
-                yield b"".join(map(self.__getitem__, filter(None, words)))
+        for _, data, offsets in text_slices(texts, SLICE):
+            if len(self.known) > CACHED_WORDS:
+                self._forget()
+            inside, starts, bounds = word_starts(data, offsets, _SPACE)
+            if self.folds_case and len(starts):
+                # Words of plain letters have the same ids in any case.
+                plain = np.repeat(np.maximum.reduceat(_NOT_PLAIN[data], starts) == 0, np.diff(np.append(starts, len(data))))
+                data = np.concatenate([data[:starts[0]], np.where(plain, ASCII_LOWER[data[starts[0]:]], data[starts[0]:])])
+            hashes, first, word = np.unique(span_hashes(data, inside, starts), return_index=True, return_inverse=True)
+            new = self.known[self._find(hashes)] != hashes
+            if new.any():
+                first = first[new]
+                gaps = np.append(np.flatnonzero(~inside), len(data))
+                stop = np.minimum(gaps[np.searchsorted(gaps, starts[first])], offsets[np.searchsorted(offsets, starts[first], "right")])
+                raw = data.tobytes()
+                self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[first].tolist(), stop.tolist())])
+            at = self._find(hashes)[word]
+            length = self.end[at] - self.start[at]
+            upto = np.concatenate([[0], np.cumsum(length)])
+            ids = self.ids[np.repeat(self.start[at] - upto[:-1], length) + np.arange(upto[-1])]
+            for a, b in zip(upto[bounds[:-1]].tolist(), upto[bounds[1:]].tolist()):
+                yield ids[a:b].tobytes()
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Place of each hash among the known ones, if it is there."""
+        return np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
 
 
 def word_ids(tokenizer_json: str) -> WordIds:
@@ -145,8 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
         bins = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
             row, piece, ids = [], [], []
-            texts = batch.column(1).fill_null("").to_pylist()
-            for i, found in enumerate(encoder.encode(texts)):
+            for i, found in enumerate(encoder.encode(batch.column(1))):
                 found += end
                 for k in range(0, len(found), 4 * capacity):
                     row.append(i)

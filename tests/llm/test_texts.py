@@ -150,7 +150,9 @@ def test_cached_words_equal_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         encoder = packing.WordIds(f.read())
     texts = ["It's THE end,  isn't it?\n\tYes.", "ΣΟΦΟΣ, İstanbul e\u0301 \u0301x 中文字 12345", "a\x1cb a\u00a0b\u2003c <|endoftext|> <|ENDOFTEXT|>", "", "Word, word. WORD,,"]
-    assert list(encoder.encode(texts * 2)) == [encoder._ids(t) for t in texts * 2]
+    whole = [ids.tobytes() for ids in encoder._each(texts * 2)]
+    assert [ids for _ in range(2) for ids in encoder.encode(pa.array(texts))] == whole
+    assert list(encoder.encode(pa.array([None, "x"]))) == [b"", encoder._each(["x"])[0].tobytes()]
 
 
 def test_open_sequences_are_bounded_and_fullest_close_first():
