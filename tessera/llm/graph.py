@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import run_folder
@@ -18,6 +18,17 @@ def short_batches(docs: DataFrame, rows: int = 1000, size: str = "4m") -> DataFr
     return docs
 
 
+def set_apart(df: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` of ``df``, and all others in one struct ``row``, so that no name of theirs clashes with new ones."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return df.select(F.struct(*others or [F.lit(None).alias("none")]).alias("row"), *used)
+
+
+def put_back(columns: list[str], *used: str) -> list[Column]:
+    """The original ``columns`` of a table that was ``set_apart``, in their order."""
+    return [F.col(c) if c in used else F.col("row").getField(c).alias(c) for c in columns]
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, which cuts its lineage."""
     spark = df.sparkSession

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.graph import saved
+from tessera.llm.graph import put_back, saved, set_apart
 
 #: (host, path, verdict)
 Rules = list[tuple[str, str, str]]
@@ -81,10 +81,10 @@ def filter_urls(pages: DataFrame, rules: Rules, least_good: float = 0.5) -> Data
     empty host, which is judged like any other.  Columns of these names are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict")
-    parts = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))}).withColumn("_match", _matched(rules))
+    parts = set_apart(pages, "url").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))}).withColumn("_match", _matched(rules))
     good = (F.col("_match.verdict") == "allow").cast("int")
     reputation = saved(host_reputations(parts.select("host", good.alias("good"))), "host-reputation")
     judged = F.when(F.col("upper") < least_good, "block").otherwise("allow")
     return parts.join(reputation, "host", "left").select(
-        *pages.columns, "host", "path", F.col("_match.rule").alias("rule"),
+        *put_back(pages.columns, "url"), "host", "path", F.col("_match.rule").alias("rule"),
         F.coalesce("_match.verdict", judged).alias("verdict"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.graph import saved
+from tessera.llm.graph import put_back, saved, set_apart
 
 WORD = r"[^\x20\x09-\x0D]+"
 _DOC = ["doc_id", "text_key"]
@@ -106,10 +106,10 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     text are the same document and lose the same lines.
     """
     columns = [c for c in docs.columns if c != "lines_deleted"]
-    keyed = docs.select(*columns).withColumn("text_key", F.xxhash64("text"))
+    keyed = set_apart(docs.select(*(F.col(f"`{c}`") for c in columns)), "doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     gone = repeated_runs(keyed.select(*_DOC, "text"), least_words).groupBy(*_DOC).agg(F.collect_set("line_no").alias("lines_deleted"))
     gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.array_sort("lines_deleted").alias("lines_deleted"))
     out = keyed.join(gone, keyed["doc_id"].eqNullSafe(gone["_id"]) & (keyed["text_key"] == gone["_key"]), "left")
     left = F.expr("array_join(filter(split(text, '\\n', -1), (line, i) -> not array_contains(lines_deleted, i)), '\\n')")
     return out.withColumn("text", F.when(F.col("lines_deleted").isNull(), F.col("text")).otherwise(left)).select(
-        *columns, F.coalesce("lines_deleted", F.array().cast("array<int>")).alias("lines_deleted"))
+        *put_back(columns, "doc_id", "text"), F.coalesce("lines_deleted", F.array().cast("array<int>")).alias("lines_deleted"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.graph import saved
+from tessera.llm.graph import put_back, saved, set_apart
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 256
@@ -53,7 +53,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget:
     """
     added = ["size", "source_size", "target", "copies"]
     docs = docs.drop(*added)
-    rows = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumns({
+    used = "doc_id", "text", "source"
+    rows = set_apart(docs, *used).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumns({
         "_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
         "_class": F.floor(F.log2(F.col("size") + 1) * 4).cast("int"),
         "_text": F.xxhash64("text"),
@@ -72,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget:
     offset = F.pmod(F.xxhash64("_key", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     return (rows.join(groups, ["_key", "_class", "_slot"]).withColumn("_place", place)
             .withColumn("copies", F.floor(F.col("_place") * rate + offset) - F.floor((F.col("_place") - 1) * rate + offset))
-            .select(*docs.columns, *added))
+            .select(*put_back(docs.columns, *used), *added))
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegralType, LongType
 from pyspark.sql.window import Window
 
-from tessera.llm.graph import connected_components, saved, short_batches
+from tessera.llm.graph import connected_components, put_back, saved, set_apart, short_batches
 from tessera.llm.words import mix, text_slices, window_hashes, word_hashes
 
 CHUNK_SHINGLES = 1_000_000
@@ -198,6 +198,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     counts as frequent; it changes the work done and never the result.  The table of frequent
     shingles has at most (mean words of a text / frequent_share) entries, whatever the input's size.
     """
+    if not isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        raise TypeError("doc_id must be a whole number")
     if not 0.7 <= threshold <= 1:
         raise ValueError("threshold must be from 0.7 to 1")
     spark = docs.sparkSession
@@ -256,8 +258,8 @@ def keep_one_of_each_group(docs: DataFrame, **options: float) -> DataFrame:
     groups = near_duplicate_groups(docs, **options)
     last = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     kept = groups.where("n_shingles > 0").groupBy("root").agg(F.min(last).alias("k")).select("k.doc_id", "k.text_key")
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    keyed = set_apart(docs, "doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     same = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed["text_key"] == kept["text_key"])
     chosen = keyed.where(~wordless).join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
-    return chosen.union(keyed.where(wordless)).select(*docs.columns)
+    return chosen.union(keyed.where(wordless)).select(*put_back(docs.columns, "doc_id", "text"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.graph import saved
+from tessera.llm.graph import put_back, saved, set_apart
 
 _MARKS = r"^(?:[ \t]*>)*"
 #: A line or passage in up to this many different messages leads to each of them.
@@ -123,7 +123,7 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     Rows that repeat a message_id each keep their text and share the links of the first text.
     """
     messages = messages.drop("parent_id", "conversation_id", "turn", "own_text")
-    split = with_passages(messages)
+    split = with_passages(set_apart(messages, "message_id", "text"))
     own = F.array_join(F.transform(F.filter("_lines", lambda p: p["level"] == 0), lambda p: p["text"]), "\n")
     split = split.withColumn("own_text", F.coalesce(own, F.lit("")))
     parents = saved(_parents(split.where("message_id is not null")), "reply-links")
@@ -139,5 +139,5 @@ def link_conversations(messages: DataFrame) -> DataFrame:
             break
     links = parents.join(above, "message_id")
     return split.join(links, "message_id", "left").select(
-        *messages.columns, "parent_id", F.coalesce("up", "message_id").alias("conversation_id"),
+        *put_back(messages.columns, "message_id", "text"), "parent_id", F.coalesce("up", "message_id").alias("conversation_id"),
         F.coalesce("turn", F.lit(0)).alias("turn"), "own_text")
