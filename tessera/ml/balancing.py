@@ -24,10 +24,18 @@ RANGE_BITS = 6
 
 
 def centres_of(points: np.ndarray, k: int, iterations: int, seed: int) -> np.ndarray:
-    """Cluster number of each point after Lloyd's iterations from distinct random points."""
+    """Cluster number of each point after Lloyd's iterations.
+
+    They start from random points, each chosen with a probability that grows with the square of its
+    distance from those before.
+    """
     rng = np.random.RandomState(seed)
-    distinct = np.unique(points, axis=0)
-    centres = distinct[rng.permutation(len(distinct))[:k]]
+    chosen = [rng.randint(len(points))]
+    away = ((points - points[chosen[0]]) ** 2).sum(axis=1)
+    while len(chosen) < k and away.sum() > 0:
+        chosen.append(rng.choice(len(points), p=away / away.sum()))
+        away = np.minimum(away, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+    centres = points[chosen]
     own = np.zeros(len(points), np.int64)
     for _ in range(iterations):
         nearest = ((centres ** 2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)

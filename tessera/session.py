@@ -8,7 +8,6 @@ so nothing a job writes is ever removed or overwritten by a later run.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -89,8 +88,3 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return path
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

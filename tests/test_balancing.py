@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.ml.balancing import balance_by_centroids
 from tessera.ml.features import CategoryFeatures

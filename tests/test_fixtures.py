@@ -115,9 +115,10 @@ def test_transaction_log_reasons(spark):
 
 
 def test_haversine_known_distance(spark):
-    df = spark.createDataFrame([(51.153662, -0.182063, -33.857197, 151.21514)], "a double, b double, c double, d double")
-    km = df.select(haversine_km("a", "b", "c", "d", radius=6372.8).alias("km")).first()["km"]
-    assert math.isclose(km, 17020.510314815558, rel_tol=1e-9)
+    """A quarter of the equator, the way from there to a pole, and no way at all."""
+    df = spark.createDataFrame([(0.0, 10.0, 0.0, 100.0), (0.0, 30.0, 90.0, -70.0), (12.0, 34.0, 12.0, 34.0)], "a double, b double, c double, d double")
+    km = [r["km"] for r in df.select(haversine_km("a", "b", "c", "d", radius=1000).alias("km")).collect()]
+    assert all(math.isclose(x, y, rel_tol=1e-9) for x, y in zip(km, [500 * math.pi, 500 * math.pi, 0.0]))
 
 
 def test_string_helpers(spark):

@@ -128,7 +128,7 @@ def test_fraud_model_quality_and_reload(spark, sf_mid, scratch):
 
 def test_stream_scores_equal_batch_scores(spark, sf_mid, scratch):
     model_dir = os.path.join(scratch, "m")
-    fraud.fit_fraud_model(spark, sf_mid, model_dir)
+    fraud.fit_fraud_model(cards.enrich_card_history(spark, sf_mid), model_dir)
     streamed = fraud.score_fraud_stream(spark, sf_mid, model_dir=model_dir)
     pipe, model = fraud.load_fraud_model(spark, model_dir)
     holders = read_table(spark, sf_mid, "card_holders")
@@ -146,6 +146,7 @@ def test_toxicity_classifier_beats_majority(spark, sf_mid):
     acc = out.where("toxic = prediction").count() / n
     majority = max(r["count"] for r in out.groupBy("toxic").count().collect()) / n
     assert acc >= majority - 0.05
+    assert not out.where("prediction = 1").isEmpty()
 
 
 def test_fraud_tables_rerun_replaces_by_key(spark, sf_mid, scratch):
@@ -165,21 +166,41 @@ def test_movie_factorisation_quality(spark, sf_mid):
     out = recommend.movie_als_rmse(spark, sf_mid).first()
     assert out["test_rows"] > 0 and out["rmse"] <= 1.0
     recs = recommend.recommend_movies(spark, sf_mid)
-    users = recommend.cleaned_ratings(spark, sf_mid).groupBy("user").agg(F.avg("rating").alias("m"))
+    users = recommend.cleaned_ratings(spark, sf_mid).groupBy(F.col("user_id").alias("rater")).agg(F.avg("rating").alias("m"))
     per_user = recs.groupBy("user_id").agg(F.countDistinct("movie_id").alias("n"))
     assert per_user.where("n = 3").count() >= 0.9 * per_user.count()
-    top = recs.where("rank = 1").join(users, recs["user_id"] == users["user"])
+    top = recs.where("rank = 1").join(users, recs["user_id"] == users["rater"])
     assert top.agg(F.avg("score")).first()[0] >= top.agg(F.avg(F.col("m") - 0.5)).first()[0]
 
 
 def test_fraud_stream_stop_and_resume(spark, sf_mid, scratch):
     model_dir = os.path.join(scratch, "m")
-    fraud.fit_fraud_model(spark, sf_mid, model_dir)
+    fraud.fit_fraud_model(cards.enrich_card_history(spark, sf_mid), model_dir)
     marker = os.path.join(scratch, "STOP")
     open(marker, "w").close()
     tables, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
     stopped = fraud.score_fraud_stream(spark, sf_mid, model_dir, tables, stop_marker=marker, checkpoint=ckpt)
-    assert stopped.count() >= 0
+    part = stopped.collect()
     resumed = fraud.score_fraud_stream(spark, sf_mid, model_dir, tables, checkpoint=ckpt)
     full = fraud.score_fraud_stream(spark, sf_mid, model_dir)
     assert resumed.exceptAll(full).count() == 0 and full.exceptAll(resumed).count() == 0
+    assert set(part) <= set(full.collect())
+
+
+def test_implicit_preferences_rank_distinct_movies(spark, sf_mid):
+    from tessera.ml import recommend
+    out = recommend.implicit_movie_preferences(spark, sf_mid).persist()
+    users = read_table(spark, sf_mid, "movie_ratings").select("user_id").distinct().count()
+    per_user = out.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n"), F.sum("rank").alias("ranks"))
+    assert per_user.where("n = 3 AND ranks = 6").count() == users
+    assert out.alias("a").join(out.alias("b"), "user_id").where("a.rank < b.rank AND a.preference < b.preference").isEmpty()
+
+
+def test_distinct_card_export_holds_each_payload_once(spark, sf_mid):
+    from tessera.sources.messages import CARD_MESSAGE_FIELDS, decoded_card_messages
+    from tessera.streaming.messages import stream_distinct_card_export
+    want = decoded_card_messages(read_table(spark, sf_mid, "messages")).where(F.col("amt").try_cast("double") > 0)
+    want = want.select(*CARD_MESSAGE_FIELDS).distinct()
+    got = stream_distinct_card_export(spark, sf_mid)
+    assert got.count() == want.count() > 0
+    assert {(r["trans_num"], r["amt"]) for r in got.collect()} == {(r["trans_num"], r["amt"]) for r in want.collect()}
