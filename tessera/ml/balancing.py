@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 CELL_ROWS = 20_000
 #: Each feature is cut into 2 to this power equally full ranges to order the rows.
 RANGE_BITS = 6
+#: Points compared with all centres at once: few enough to stay in the processor's cache and on the task's own core.
+POINTS_AT_ONCE = 100
 
 
 def centres_of(points: np.ndarray, k: int, iterations: int, seed: int) -> np.ndarray:
@@ -33,12 +35,15 @@ def centres_of(points: np.ndarray, k: int, iterations: int, seed: int) -> np.nda
     chosen = [rng.randint(len(points))]
     away = ((points - points[chosen[0]]) ** 2).sum(axis=1)
     while len(chosen) < k and away.sum() > 0:
-        chosen.append(rng.choice(len(points), p=away / away.sum()))
+        reached = away.cumsum()
+        chosen.append(int(np.searchsorted(reached / reached[-1], rng.random_sample(), side="right")))
         away = np.minimum(away, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
     centres = points[chosen]
     own = np.zeros(len(points), np.int64)
     for _ in range(iterations):
-        nearest = ((centres ** 2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        lengths = (centres ** 2).sum(axis=1)
+        nearest = np.concatenate([(lengths - 2 * points[i:i + POINTS_AT_ONCE] @ centres.T).argmin(axis=1)
+                                  for i in range(0, len(points), POINTS_AT_ONCE)])
         if (nearest == own).all():
             break
         own = nearest

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pytest
 
 from tessera.ml.balancing import balance_by_centroids
 from tessera.ml.features import CategoryFeatures
+from tessera.ml.fraud import fit_fraud_model, load_fraud_model
 
 
 def test_centres_stand_in_for_the_large_class(spark):
@@ -36,3 +38,26 @@ def test_categories_are_joined_and_unseen_ones_still_score(spark, scratch):
         assert got == {1.0: [1, 0, 1, 0, 1], 2.0: [1, 0, 0, 1, 2], 3.0: [0, 1, 0, 0, 3], 4.0: [0, 0, 1, 0, 4]}
     with pytest.raises(ValueError):
         CategoryFeatures.fit(rows, ["p"], ["n"], f"{scratch}/other", label="n")
+
+
+def test_trees_share_features_between_categories(spark, scratch):
+    rows = spark.createDataFrame([(f"card {i}", float(i)) for i in range(50)], "p string, n double")
+    fitted = CategoryFeatures.fit(rows, ["p"], ["n"], f"{scratch}/table", bins=11)
+    fitted.save(f"{scratch}/model")
+    more = rows.union(spark.createDataFrame([("new", 99.0)], rows.schema))
+    for features in (fitted, CategoryFeatures.load(spark, f"{scratch}/model", f"{scratch}/table")):
+        got = {r["n"]: tuple(r["features"].toArray()[:-1]) for r in features.transform(more).collect()}
+        # Five features of ten categories each; every category keeps a value of its own.
+        assert {len(v) for v in got.values()} == {5} and len(set(got.values())) == 51
+        assert got.pop(99.0) == (0,) * 5 and all(sum(x > 0 for x in v) == 1 for v in got.values())
+
+
+def test_fraud_forest_stays_narrow_with_many_cards(spark, scratch):
+    rng = random.Random(2)
+    rows = [(float(i % 4 == 0), f"card {i % 900}", "c", "m", datetime(2026, 1, 1), str(i), rng.random(), (i % 4 == 0) * 500 + rng.random(), 40)
+            for i in range(1800)]
+    history = spark.createDataFrame(rows, "is_fraud double, cc_num string, category string, merchant string, trans_time timestamp, "
+                                          "trans_num string, distance double, amt double, age int")
+    fit_fraud_model(history, scratch, num_trees=3, depth=3)
+    _, model = load_fraud_model(spark, scratch)
+    assert model.numFeatures < 12
