@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,26 +34,33 @@ def tokenize_corpus(df: DataFrame, id_col: str, text_col: str, tokenizer: Callab
                     tagger: Callable[[list[str]], list[str]] | None = None) -> DataFrame:
     """One row per token of each text, produced by the caller's Python tokenizer (and optional tagger).
 
-    Runs with ``mapInPandas`` over Arrow batches on the executors; texts are
-    never gathered anywhere.
+    Runs with ``mapInArrow`` over batches on the executors; texts are never gathered anywhere.
     """
-    def frame(rows):
-        return pd.DataFrame(rows, columns=[id_col, "position", "token", "tag"])
+    id_type = df.schema[id_col].dataType.simpleString()
 
     def run(batches):
-        for pdf in batches:
-            rows = []
-            for doc, text in zip(pdf[id_col], pdf[text_col]):
-                toks = tokenizer(text) if text is not None else []
-                tags = tagger(toks) if tagger else [None] * len(toks)
-                for i, (token, tag) in enumerate(zip(toks, tags)):
-                    rows.append((doc, i, token, tag))
-                    if len(rows) == TOKENS_PER_BATCH:
-                        yield frame(rows)
-                        rows = []
-            if rows:
-                yield frame(rows)
+        for batch in batches:
+            rows, positions, tokens, tags = [], [], [], []
 
-    id_type = df.schema[id_col].dataType.simpleString()
-    return df.select(id_col, text_col).mapInPandas(
+            def handed(n):
+                columns = [batch.column(0).take(pa.array(rows[:n], pa.int32())), pa.array(positions[:n], pa.int32()),
+                           pa.array(tokens[:n], pa.string()), pa.array(tags[:n], pa.string())]
+                for done in (rows, positions, tokens, tags):
+                    del done[:n]
+                return pa.RecordBatch.from_arrays(columns, [id_col, "position", "token", "tag"])
+
+            for row, text in enumerate(batch.column(1)):
+                found = list(tokenizer(text.as_py())) if text.is_valid else []
+                kinds = list(tagger(found)) if tagger else [None] * len(found)
+                n = min(len(found), len(kinds))
+                rows += [row] * n
+                positions += range(n)
+                tokens += found[:n]
+                tags += kinds[:n]
+                while len(tokens) >= TOKENS_PER_BATCH:
+                    yield handed(TOKENS_PER_BATCH)
+            if tokens:
+                yield handed(TOKENS_PER_BATCH)
+
+    return df.select(id_col, text_col).mapInArrow(
         run, f"{id_col} {id_type}, position int, token string, tag string")

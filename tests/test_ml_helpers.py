@@ -9,9 +9,11 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tessera.functions.udf import TOKENS_PER_BATCH, tokenize_corpus
 from tessera.ml.features import select_features
 from tessera.ml.metrics import auc_by_ranks, curve_areas, multiclass_report
 from tessera.operators.joins import join_pairs
+from tessera.plans.documents import token_kind, token_kinds
 from tessera.sources.files import convert_to_parquet, copy_fields_as_lines
 
 
@@ -59,3 +61,18 @@ def test_text_to_parquet_and_fields(spark, scratch):
     assert got == [(1, "hello world", "x"), (2, "plain", "y")]
     lines = copy_fields_as_lines(spark, os.path.join(scratch, "src"), os.path.join(scratch, "fields"), "|")
     assert spark.read.text(lines).count() == 6
+
+
+def test_token_kinds_follow_unicode_categories():
+    assert token_kinds(["12", "a1", "_", "a-b", "", "é", "½", "１２", "一", "€", "́"]) == [
+        "number", "word", "symbol", "word", "symbol", "word", "number", "number", "word", "symbol", "word"]
+    token_kind.cache_clear()
+    token_kinds(["née"] * 1000)
+    assert token_kind.cache_info().misses == 1
+
+
+def test_long_texts_give_all_tokens_in_pieces(spark):
+    rows = spark.createDataFrame([(1, "x " * (TOKENS_PER_BATCH + 5)), (2, None), (3, "a b")], "id long, text string").coalesce(1)
+    out = tokenize_corpus(rows, "id", "text", str.split)
+    assert out.where("tag IS NULL").groupBy("id").agg(F.count("*"), F.max("position")).orderBy("id").collect() == [
+        (1, TOKENS_PER_BATCH + 5, TOKENS_PER_BATCH + 4), (3, 2, 1)]
