@@ -13,7 +13,7 @@ from tessera.functions.udf import TOKENS_PER_BATCH, tokenize_corpus
 from tessera.ml.features import select_features
 from tessera.ml.metrics import auc_by_ranks, curve_areas, multiclass_report
 from tessera.operators.joins import join_pairs
-from tessera.plans.documents import token_kind, token_kinds
+from tessera.plans.documents import TOKEN, letters_and_symbols, token_kind, token_kinds
 from tessera.sources.files import convert_to_parquet, copy_fields_as_lines
 
 
@@ -71,6 +71,18 @@ def test_token_kinds_follow_unicode_categories():
     assert token_kind.cache_info().misses == 1
 
 
+def test_unaccented_words_take_no_place_among_remembered_tokens():
+    token_kind.cache_clear()
+    assert token_kinds(["plain", "words", "7", "!", "7"]) == ["word", "word", "number", "symbol", "number"]
+    assert token_kind.cache_info().currsize == 2
+
+
+def test_tokens_of_every_character():
+    basic = "".join(map(chr, range(0x10000)))
+    for text in [basic, " ".join(basic), "a\U0001f600b \U00020000c \U0001d7ce", ""]:
+        assert letters_and_symbols(text) == TOKEN.findall(text)
+
+
 def test_long_texts_give_all_tokens_in_pieces(spark):
     rows = spark.createDataFrame([(1, "x " * (TOKENS_PER_BATCH + 5)), (2, None), (3, "a b")], "id long, text string").coalesce(1)
     out = tokenize_corpus(rows, "id", "text", str.split)
